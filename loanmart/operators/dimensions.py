@@ -24,15 +24,18 @@ def calendar_dimension(
     start: str = CALENDAR_START,
     days: int = CALENDAR_DAYS,
     as_of: str | dt.date | None = None,
+    ordered: bool = True,
 ) -> DataFrame:
     """One row per day up to ``as_of`` (today when omitted), ordered by day.
 
-    Month and day names are full English names without padding.
+    Month and day names are full English names without padding.  Consumers
+    that do not need the order (checks, joins) pass ``ordered=False`` to skip
+    the global sort.
     """
     limit = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
     d = F.col("date_day")
     dow = weekday_sunday_zero(d)
-    return (
+    calendar = (
         date_spine(spark, start, days)
         .where(d <= limit)
         .select(
@@ -56,8 +59,8 @@ def calendar_dimension(
             last_of_year(d).alias("last_day_of_year"),
             dow.isin(0, 6).alias("is_weekend"),
         )
-        .orderBy("date_day")
     )
+    return calendar.orderBy("date_day") if ordered else calendar
 
 
 def lender_dimension(lenders: DataFrame) -> DataFrame:

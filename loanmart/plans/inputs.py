@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanmart.operators import activity, dimensions, enrichment, staging
+from loanmart.operators import activity, dimensions, enrichment, quality, staging
 from loanmart.sources.readers import read_source
 
 # Calendar horizon used by the daily run and the jobs that join the calendar.
@@ -74,5 +74,12 @@ class Inputs:
     def represented_entities(self) -> DataFrame:
         return enrichment.signer_represented_entities(self.signers)
 
-    def calendar(self, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-        return dimensions.calendar_dimension(self.spark, as_of=as_of)
+    def calendar(self, as_of: str = DEFAULT_AS_OF, ordered: bool = True) -> DataFrame:
+        return dimensions.calendar_dimension(self.spark, as_of=as_of, ordered=ordered)
+
+    def quality_tables(self, as_of: str = DEFAULT_AS_OF) -> quality.Tables:
+        return quality.Tables(
+            addresses=self.addresses, lenders=self.lenders, mortgages=self.mortgages, persons=self.persons,
+            signers=self.signers, enriched=self.enriched, calendar=self.calendar(as_of, ordered=False),
+            fact=self.fact, property_links=self.property_links,
+        )

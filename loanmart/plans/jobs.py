@@ -9,9 +9,14 @@ defaults documented on each job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loanmart.operators import dimensions, staging
-from loanmart.plans.inputs import Inputs
+from loanmart.operators import activity, dimensions, incremental, profiling, quality, staging
+from loanmart.plans import daily
+from loanmart.plans.inputs import DEFAULT_AS_OF, Inputs
+from loanmart.sources.readers import source_path
+from loanmart.sources.schemas import SOURCE_TABLES
+from loanmart.sources.tables import overwrite_table, work_dir
 
 
 def stage_mortgages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +85,120 @@ def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.staging_rejects(
         i.raw("mortgages"), i.raw("addresses"), i.raw("lenders"), i.raw("persons"), i.raw("signers"), i.mortgages
     )
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def null_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that are NULL in a checked column (calendar up to 2026-12-31)."""
+    return quality.null_key_violations(Inputs(spark, data_dir).quality_tables())
+
+
+def duplicate_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values held by two or more rows where the key must be unique."""
+    return quality.duplicate_key_violations(Inputs(spark, data_dir).quality_tables())
+
+
+def relationship_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan lender, borrower-address and mortgage references."""
+    return quality.relationship_violations(Inputs(spark, data_dir).quality_tables())
+
+
+def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates, amounts, terms and fact measures outside their accepted ranges."""
+    return quality.range_violations(Inputs(spark, data_dir).quality_tables())
+
+
+def length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State and ZIP codes whose length is outside the accepted bounds."""
+    return quality.length_violations(Inputs(spark, data_dir).quality_tables())
+
+
+def duplicate_property_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mortgage-property pairs occurring more than once among the property links."""
+    return quality.duplicate_property_links(Inputs(spark, data_dir).property_links)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 38 checks with failures, severity and status."""
+    return quality.quality_report(spark, Inputs(spark, data_dir).quality_tables())
+
+
+# ---------------------------------------------------------------- profiling
+
+
+def source_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Presence and type of every declared raw column."""
+    raws = {t: spark.read.parquet(source_path(data_dir, t)) for t in SOURCE_TABLES}
+    return profiling.source_schema_check(spark, raws)
+
+
+def raw_duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated rows and ids in each raw source as delivered."""
+    i = Inputs(spark, data_dir)
+    out = None
+    for table in SOURCE_TABLES:
+        part = profiling.raw_duplicate_summary(table, i.raw(table))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def repeated_mortgage_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged mortgage ids delivered more than once and whether copies disagree."""
+    return profiling.repeated_mortgage_ids(Inputs(spark, data_dir).mortgages)
+
+
+# ---------------------------------------------------------------- fact maintenance
+
+FIRST_LOAD_CUTOFF = "2020-06-30"
+
+
+def _first_load_loans(i: Inputs, cutoff: str) -> DataFrame:
+    return i.loans.where(F.col("recording_date") <= F.lit(cutoff).cast("date"))
+
+
+def incremental_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans a high-water-mark run would pick up after a first load up to 2020-06-30."""
+    i = Inputs(spark, data_dir)
+    mark = incremental.high_water_mark(activity.monthly_activity(_first_load_loans(i, FIRST_LOAD_CUTOFF)))
+    return incremental.incremental_new_rows(i.loans, mark).select(
+        "mortgage_id", "recording_date", "mortgage_amount", "lender_id"
+    )
+
+
+def monthly_activity_reference_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact after a first load up to 2020-06-30 and one high-water-mark merge run."""
+    i = Inputs(spark, data_dir)
+    first = work_dir(spark, "fact-first-load")
+    incremental.full_build_fact(spark, _first_load_loans(i, FIRST_LOAD_CUTOFF), first)
+    merged = incremental.reference_incremental(i.loans, incremental.read_fact(spark, first))
+    # The merge reads the stored table, so its result is written to a new location.
+    second = work_dir(spark, "fact-merged")
+    overwrite_table(merged, second, partition_by="recording_month")
+    return incremental.read_fact(spark, second)
+
+
+def monthly_activity_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact after a first load up to 2020-06-30 and a whole-month refresh."""
+    i = Inputs(spark, data_dir)
+    path = work_dir(spark, "fact")
+    incremental.full_build_fact(spark, _first_load_loans(i, FIRST_LOAD_CUTOFF), path)
+    incremental.refresh_fact(spark, i.loans, path, as_of=DEFAULT_AS_OF)
+    return incremental.read_fact(spark, path)
+
+
+def rebuild_monthly_activity(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Build the fact at ``path`` from all loans (safe to re-run after a stop) and read it back."""
+    incremental.full_build_fact(spark, Inputs(spark, data_dir).loans, path)
+    return incremental.read_fact(spark, path)
+
+
+def daily_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the tables the daily job published (as of 2026-12-31).
+
+    The provider's feed always carries repeated ids, so error checks fail on
+    real deliveries; this entry point records them in the quality report
+    instead of stopping, and ``run_daily_build`` stops by default.
+    """
+    return daily.run_daily_build(spark, data_dir, work_dir(spark, "daily"), fail_on_error=False)
