@@ -11,7 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanmart.operators import activity, dimensions, incremental, profiling, quality, staging
+from loanmart.operators import (
+    activity,
+    dimensions,
+    incremental,
+    lenders,
+    markets,
+    people,
+    profiling,
+    properties,
+    quality,
+    reports,
+    staging,
+)
 from loanmart.plans import daily
 from loanmart.plans.inputs import DEFAULT_AS_OF, Inputs
 from loanmart.sources.readers import source_path
@@ -202,3 +214,199 @@ def daily_build(spark: SparkSession, data_dir: str) -> DataFrame:
     instead of stopping, and ``run_daily_build`` stops by default.
     """
     return daily.run_daily_build(spark, data_dir, work_dir(spark, "daily"), fail_on_error=False)
+
+
+# ---------------------------------------------------------------- dashboard rollups
+
+
+def report_market_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans, volume and average loan size per month, from the fact."""
+    return reports.report_market_trend(Inputs(spark, data_dir).fact)
+
+
+def report_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans and volume per state and county over all months, from the fact."""
+    return reports.report_geography(Inputs(spark, data_dir).fact)
+
+
+def report_loan_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, volume and shares of construction, HELOC and owner-occupied loans."""
+    return reports.report_loan_types(Inputs(spark, data_dir).fact)
+
+
+def activity_rollup_state_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals by state, county and month with subtotals and a grand total."""
+    return reports.activity_rollup_state_county(Inputs(spark, data_dir).fact)
+
+
+def loan_type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly volume split into loan-type columns."""
+    return reports.loan_type_pivot(Inputs(spark, data_dir).fact)
+
+
+def activity_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly series per state with zero rows for calendar months without loans."""
+    i = Inputs(spark, data_dir)
+    return reports.activity_calendar_fill(i.fact, i.calendar(DEFAULT_AS_OF, ordered=False))
+
+
+# ---------------------------------------------------------------- lenders
+
+
+def lender_activity_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans, volume and average size per lender per month."""
+    return lenders.lender_activity_monthly(Inputs(spark, data_dir).loans)
+
+
+def top_lenders_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten lenders by volume in each state."""
+    return lenders.top_lenders_by_state(Inputs(spark, data_dir).loans)
+
+
+def lender_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lender's share of its state's monthly volume."""
+    return lenders.lender_market_share(Inputs(spark, data_dir).loans)
+
+
+def lender_concentration_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Herfindahl-Hirschman index of lender shares per state and year."""
+    return lenders.lender_concentration_index(Inputs(spark, data_dir).loans)
+
+
+def lender_first_appearance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last recording of each lender in each state."""
+    return lenders.lender_first_appearance(Inputs(spark, data_dir).loans)
+
+
+def lender_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans whose recorded lender name disagrees with their resolved lender's name."""
+    i = Inputs(spark, data_dir)
+    return lenders.lender_name_mismatch(i.mortgages, i.lenders)
+
+
+def approx_heavy_lenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lenders holding at least one percent of all loans."""
+    return lenders.heavy_lenders(Inputs(spark, data_dir).loans, threshold=0.01)
+
+
+# ---------------------------------------------------------------- markets
+
+
+def state_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year growth of volume per state."""
+    return markets.state_yoy_growth(Inputs(spark, data_dir).loans)
+
+
+def state_rolling_12m_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing twelve-month volume per state and month."""
+    return markets.state_rolling_12m_volume(Inputs(spark, data_dir).loans)
+
+
+def median_amount_by_county_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and 90th percentile loan amount per county and year."""
+    return markets.median_amount_by_county_year(Inputs(spark, data_dir).loans)
+
+
+def loan_term_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct loans per lender type and term with shares."""
+    return markets.loan_term_distribution(Inputs(spark, data_dir).loans)
+
+
+def maturity_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unsatisfied loans and volume by maturity year and state."""
+    return markets.maturity_schedule(Inputs(spark, data_dir).loans)
+
+
+def satisfaction_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of loans later paid off by recording year and lender type."""
+    return markets.satisfaction_by_vintage(Inputs(spark, data_dir).loans)
+
+
+def blanket_loan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans on several properties per year."""
+    return markets.blanket_loan_summary(Inputs(spark, data_dir).loans)
+
+
+def borrower_registry_state_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans recorded in one state whose borrower lives in another."""
+    return markets.borrower_registry_state_mismatch(Inputs(spark, data_dir).enriched)
+
+
+def amount_outliers_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans above ten times their county's median amount."""
+    return markets.amount_outliers_by_county(Inputs(spark, data_dir).loans, k=10.0)
+
+
+def recording_lag_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from issuance to recording per state and year."""
+    return markets.recording_lag_by_state(Inputs(spark, data_dir).loans)
+
+
+# ---------------------------------------------------------------- properties
+
+
+def property_loan_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mortgages recorded against each property and over what period."""
+    i = Inputs(spark, data_dir)
+    return properties.property_loan_history(i.property_links, i.mortgages, i.addresses)
+
+
+def refinance_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successive mortgages on each property and the days between them."""
+    i = Inputs(spark, data_dir)
+    return properties.refinance_intervals(i.property_links, i.mortgages)
+
+
+def open_liens_per_property(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Properties with two or more mortgages open on 2026-12-31."""
+    i = Inputs(spark, data_dir)
+    return properties.open_liens_per_property(i.property_links, i.mortgages, as_of=DEFAULT_AS_OF)
+
+
+def property_link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how many property links resolve to a known address."""
+    i = Inputs(spark, data_dir)
+    return properties.property_link_coverage(i.property_links, i.enriched, i.addresses)
+
+
+def property_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Properties and mortgages per 0.1-degree grid cell."""
+    i = Inputs(spark, data_dir)
+    return properties.property_density_grid(dimensions.property_dimension(i.addresses), i.property_links)
+
+
+# ---------------------------------------------------------------- people and companies
+
+
+def multi_loan_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borrowers named on several mortgages with their activity span."""
+    i = Inputs(spark, data_dir)
+    return people.multi_loan_borrowers(i.borrowers, i.mortgages)
+
+
+def signers_per_mortgage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of distinct signers per staged mortgage."""
+    i = Inputs(spark, data_dir)
+    return people.signers_per_mortgage(i.mortgages, i.signers)
+
+
+def notary_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workload per notary."""
+    i = Inputs(spark, data_dir)
+    return people.notary_activity(i.signers, i.mortgages)
+
+
+def top_represented_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 companies and trusts signed for on the most mortgages."""
+    return people.top_represented_entities(Inputs(spark, data_dir).represented_entities, n=100)
+
+
+def person_signer_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person records and signer records with the same normalised full name."""
+    i = Inputs(spark, data_dir)
+    return people.person_signer_matches(i.persons, i.signers)
+
+
+def company_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies with their people, roles and industries."""
+    return people.company_directory(Inputs(spark, data_dir).persons)
