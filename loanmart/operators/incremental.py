@@ -122,3 +122,18 @@ def refresh_fact(
     month = F.col(PARTITION)
     affected = (month >= F.lit(start)) | month.isin(named) if named else month >= F.lit(start)
     _write_cells(spark, monthly_activity(loans.where(affected)), path, _months(stored.where(affected)))
+
+
+def _new_rows_sql() -> str:
+    from loanmart.operators.activity import LOANS_SQL_CTE
+    from loanmart.operators.enrichment import ENRICHED_SQL_CTE
+    from loanmart.operators.staging import STAGED_TABLES_SQL
+
+    return STAGED_TABLES_SQL + ENRICHED_SQL_CTE + LOANS_SQL_CTE + (
+        " SELECT mortgage_id, recording_date, mortgage_amount, lender_id FROM loans WHERE recording_date > "
+        "(SELECT max(recording_date) FROM loans WHERE recording_date <= DATE '2020-06-30')"
+    )
+
+
+# DuckDB statement of the rows picked up after a first load up to 2020-06-30 (test oracle).
+INCREMENTAL_NEW_ROWS_SQL = _new_rows_sql()

@@ -52,3 +52,35 @@ def repeated_mortgage_ids(mortgages: DataFrame) -> DataFrame:
         )
         .where(F.col("num_rows") > 1)
     )
+
+
+# DuckDB statements (test oracles).
+def _raw_summary_sql(table: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {table})::BIGINT, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))::BIGINT, "
+        f"(SELECT count(*) FROM {table} WHERE id IS NULL)::BIGINT, "
+        f"(SELECT count(DISTINCT id) FROM {table})::BIGINT, "
+        f"(SELECT count(*) FROM (SELECT id FROM {table} WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1))::BIGINT, "
+        f"(SELECT count(*) FROM (SELECT id FROM (SELECT DISTINCT * FROM {table}) WHERE id IS NOT NULL "
+        f"GROUP BY id HAVING count(*) > 1))::BIGINT"
+    )
+
+
+RAW_DUPLICATE_SUMMARY_SQL = " UNION ALL ".join(
+    _raw_summary_sql(t) for t in ("mortgages", "addresses", "lenders", "signers", "persons")
+)
+
+
+def _repeated_ids_sql() -> str:
+    from loanmart.operators.staging import STAGED_TABLES_SQL
+
+    return STAGED_TABLES_SQL + (
+        ", d AS (SELECT DISTINCT * FROM stage_mortgages) "
+        "SELECT m.mortgage_id, count(*)::BIGINT, (SELECT count(*) FROM d WHERE d.mortgage_id = m.mortgage_id)::BIGINT, "
+        "coalesce(bool_or(m.is_correction), false), count(DISTINCT m.mortgage_amount) > 1 "
+        "FROM stage_mortgages m GROUP BY m.mortgage_id HAVING count(*) > 1"
+    )
+
+
+REPEATED_MORTGAGE_IDS_SQL = _repeated_ids_sql()

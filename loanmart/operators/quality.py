@@ -248,3 +248,111 @@ def enforce(report: DataFrame) -> None:
     if failed:
         listing = ", ".join(f"{r.table_name}.{r.check_name} ({r.failures})" for r in failed)
         raise QualityGateError(f"{len(failed)} error checks failed: {listing}")
+
+
+# DuckDB statements of the checks (test oracles), over the staged, enriched,
+# calendar and fact common table expressions.
+def _duck_sources() -> str:
+    from loanmart.operators.activity import FACT_SQL_CTE, LOANS_SQL_CTE
+    from loanmart.operators.enrichment import ENRICHED_SQL_CTE, PROPERTY_LINKS_SQL_CTE
+    from loanmart.operators.staging import STAGED_TABLES_SQL
+
+    calendar = (
+        ", calendar AS (SELECT d AS date_day, year(d) AS year FROM (SELECT unnest(generate_series(DATE '2000-01-01', "
+        "DATE '2000-01-01' + INTERVAL (365 * 30 - 1) DAY, INTERVAL 1 DAY))::DATE AS d) WHERE d <= DATE '2026-12-31')"
+    )
+    aliases = (
+        ", addresses_t AS (SELECT * FROM stage_addresses), lenders_t AS (SELECT * FROM stage_lenders), "
+        "mortgages_t AS (SELECT * FROM stage_mortgages), persons_t AS (SELECT * FROM stage_persons), "
+        "signers_t AS (SELECT * FROM stage_signers), enriched_t AS (SELECT * FROM enriched), "
+        "calendar_t AS (SELECT * FROM calendar), monthly_activity_t AS (SELECT * FROM fact)"
+    )
+    return STAGED_TABLES_SQL + ENRICHED_SQL_CTE + LOANS_SQL_CTE + FACT_SQL_CTE + PROPERTY_LINKS_SQL_CTE + calendar + aliases
+
+
+def _duck_id(table: str) -> str:
+    col = ID_COLUMNS[table]
+    if col is None:
+        return "NULL::VARCHAR"
+    return "strftime(date_day, '%Y-%m-%d')" if col == "date_day" else f"{col}::VARCHAR"
+
+
+def _null_key_sql() -> str:
+    parts = [
+        f"SELECT '{t}' AS table_name, 'not_null:{c}' AS check_name, {_duck_id(t)} AS record_id FROM {t}_t WHERE {c} IS NULL"
+        for t, (_, cols) in NOT_NULL_CHECKS.items()
+        for c in cols
+    ]
+    return " UNION ALL ".join(parts)
+
+
+def _unique_sql() -> str:
+    parts = []
+    for t, key in UNIQUE_CHECKS.items():
+        value = "strftime(date_day, '%Y-%m-%d')" if key == "date_day" else key
+        parts.append(
+            f"SELECT '{t}' AS table_name, 'unique:{key}' AS check_name, {value} AS key_value, count(*)::BIGINT AS record_count "
+            f"FROM {t}_t WHERE {key} IS NOT NULL GROUP BY {value} HAVING count(*) > 1"
+        )
+    return " UNION ALL ".join(parts)
+
+
+def _relationship_sql() -> str:
+    parts = [
+        f"SELECT '{child}' AS table_name, 'relationship:{col}' AS check_name, {_duck_id(child)} AS record_id, "
+        f"{col} AS bad_value, '{sev}' AS severity FROM {child}_t c WHERE {col} IS NOT NULL AND NOT EXISTS "
+        f"(SELECT 1 FROM {parent}_t p WHERE p.{pcol} = c.{col})"
+        for child, col, parent, pcol, sev in RELATIONSHIP_CHECKS
+    ]
+    return " UNION ALL ".join(parts)
+
+
+def _range_sql() -> str:
+    parts = []
+    for t, checks in RANGE_CHECKS.items():
+        for c, lo, hi in checks:
+            bad = f"{c} < {lo}" + (f" OR {c} > {hi}" if hi is not None else "")
+            parts.append(
+                f"SELECT '{t}' AS table_name, 'range:{c}' AS check_name, {_duck_id(t)} AS record_id, {c}::DOUBLE AS value "
+                f"FROM {t}_t WHERE {c} IS NOT NULL AND ({bad})"
+            )
+    return " UNION ALL ".join(parts)
+
+
+def _length_sql() -> str:
+    parts = [
+        f"SELECT '{t}' AS table_name, 'length:{c}' AS check_name, {_duck_id(t)} AS record_id, {c} AS bad_value "
+        f"FROM {t}_t WHERE {c} IS NOT NULL AND length({c}) NOT BETWEEN {lo} AND {hi}"
+        for t, checks in LENGTH_CHECKS.items()
+        for c, lo, hi in checks
+    ]
+    return " UNION ALL ".join(parts)
+
+
+_DUPLICATE_LINKS = (
+    "SELECT mortgage_id, property_address_id, count(*)::BIGINT AS record_count FROM property_links "
+    "GROUP BY mortgage_id, property_address_id HAVING count(*) > 1"
+)
+
+NULL_KEY_VIOLATIONS_SQL = _duck_sources() + " " + _null_key_sql()
+DUPLICATE_KEY_VIOLATIONS_SQL = _duck_sources() + " " + _unique_sql()
+RELATIONSHIP_VIOLATIONS_SQL = _duck_sources() + " " + _relationship_sql()
+RANGE_VIOLATIONS_SQL = _duck_sources() + " " + _range_sql()
+LENGTH_VIOLATIONS_SQL = _duck_sources() + " " + _length_sql()
+DUPLICATE_PROPERTY_LINKS_SQL = _duck_sources() + " " + _DUPLICATE_LINKS
+QUALITY_REPORT_SQL = (
+    _duck_sources()
+    + ", v AS ("
+    + " UNION ALL ".join(
+        f"SELECT table_name, check_name FROM ({q})"
+        for q in (_null_key_sql(), _unique_sql(), _relationship_sql(), _range_sql(), _length_sql())
+    )
+    + f" UNION ALL SELECT '{PROPERTY_LINK_CHECK[0]}', '{PROPERTY_LINK_CHECK[1]}' FROM ({_DUPLICATE_LINKS})), "
+    "c AS (SELECT * FROM (VALUES "
+    + ", ".join(f"('{t}', '{c}', '{s}')" for t, c, s in check_catalog())
+    + ") AS c(table_name, check_name, severity)) "
+    "SELECT c.table_name, c.check_name, c.severity, count(v.check_name)::BIGINT AS failures, "
+    "CASE WHEN count(v.check_name) = 0 THEN 'pass' WHEN c.severity = 'warn' THEN 'warn' ELSE 'fail' END AS status "
+    "FROM c LEFT JOIN v ON v.table_name = c.table_name AND v.check_name = c.check_name "
+    "GROUP BY c.table_name, c.check_name, c.severity"
+)

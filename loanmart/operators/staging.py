@@ -163,6 +163,19 @@ def _rename_signers(raw: DataFrame) -> DataFrame:
     )
 
 
+STAGED_SIGNER_COLUMNS = [
+    "signer_record_id", "deed_id", "mortgage_id", "satisfaction_id", "signer_name_raw",
+    "signer_first_name_normalized", "signer_middle_name_normalized", "signer_last_name_normalized",
+    "signer_full_name_normalized", "original_cleaned_name", "signer_title", "notary_id",
+    "notary_name", "notary_state_code", "signing_on_behalf_of_array",
+]
+
+
+def stage_signer_rows(raw: DataFrame) -> DataFrame:
+    """Renamed signer rows that have an id (before the mortgage check)."""
+    return _rename_signers(raw).where(F.col("signer_record_id").isNotNull())
+
+
 def stage_signers(raw: DataFrame, staged_mortgages: DataFrame) -> DataFrame:
     """Signers with an id whose mortgage survived mortgage staging.
 
@@ -171,14 +184,7 @@ def stage_signers(raw: DataFrame, staged_mortgages: DataFrame) -> DataFrame:
     no de-duplication step of its own.
     """
     mortgage_ids = staged_mortgages.select("mortgage_id")
-    return _rename_signers(raw).where(F.col("signer_record_id").isNotNull()).join(
-        mortgage_ids, "mortgage_id", "left_semi"
-    ).select(
-        "signer_record_id", "deed_id", "mortgage_id", "satisfaction_id", "signer_name_raw",
-        "signer_first_name_normalized", "signer_middle_name_normalized", "signer_last_name_normalized",
-        "signer_full_name_normalized", "original_cleaned_name", "signer_title", "notary_id",
-        "notary_name", "notary_state_code", "signing_on_behalf_of_array",
-    )
+    return stage_signer_rows(raw).join(mortgage_ids, "mortgage_id", "left_semi").select(*STAGED_SIGNER_COLUMNS)
 
 
 def _rejects(source: str, raw: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
