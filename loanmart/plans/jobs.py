@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from loanmart.operators import (
     activity,
     dimensions,
+    graphs,
     incremental,
     lenders,
     markets,
+    models,
     people,
     profiling,
     properties,
     quality,
     reports,
+    sketches,
     staging,
 )
 from loanmart.plans import daily
@@ -410,3 +413,60 @@ def person_signer_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies with their people, roles and industries."""
     return people.company_directory(Inputs(spark, data_dir).persons)
+
+
+# ---------------------------------------------------------------- sketches and samples
+
+
+def approx_distinct_borrowers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct borrower names per recording month (HyperLogLog++)."""
+    return sketches.approx_distinct_borrowers_by_month(Inputs(spark, data_dir).mortgages)
+
+
+def approx_amount_quantiles_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile amounts per state."""
+    return sketches.approx_amount_quantiles_by_state(Inputs(spark, data_dir).loans)
+
+
+def audit_sample_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible one-percent sample of loans in every state."""
+    return sketches.audit_sample_by_state(Inputs(spark, data_dir).loans, fraction=0.01)
+
+
+# ---------------------------------------------------------------- networks
+
+
+def entity_signer_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies and trusts grouped into networks through the people who sign for them."""
+    i = Inputs(spark, data_dir)
+    return graphs.entity_signer_components(i.represented_entities, i.signers)
+
+
+def borrower_property_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Properties connected through borrowers who share mortgages on them."""
+    i = Inputs(spark, data_dir)
+    return graphs.borrower_property_components(i.borrowers, i.property_links)
+
+
+# ---------------------------------------------------------------- models
+
+
+def lender_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted types for lenders whose type is missing, learned from names and descriptions."""
+    return models.lender_type_classifier(Inputs(spark, data_dir).lenders)
+
+
+def monthly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan count and volume forecasts per state for the twelve months after 2026-12."""
+    return models.monthly_volume_forecast(Inputs(spark, data_dir).loans, as_of=DEFAULT_AS_OF)
+
+
+def mortgage_amount_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomaly scores of every loan against its place, lender, term and flags."""
+    return models.mortgage_amount_anomaly(Inputs(spark, data_dir).loans)
+
+
+def borrower_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One identity per person or company across borrowers, signers and person records."""
+    i = Inputs(spark, data_dir)
+    return models.borrower_identity_resolution(i.borrowers, i.signers, i.persons)
