@@ -107,7 +107,7 @@ def replace_partitions(
         empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
         for value in values:
             spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = CAST('{value}' AS {part_type})) "
+                f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = '{value}') "
                 f"SELECT {empty} WHERE false"
             )
     finally:
