@@ -4,9 +4,11 @@
 algorithm (Kiveris et al., "Connected Components in MapReduce and Beyond",
 SoCC 2014) with DataFrame aggregations and joins.  Every round shrinks the
 graph towards one star per component centred on its smallest node, in
-O(log^2 n) rounds.  Each round is checkpointed to the session's shared
-checkpoint folder, which cuts the lineage and lets a lost executor recompute
-only the current round.  No step gathers a component, a node's neighbours
+O(log^2 n) rounds.  Each round's edges are written as a Parquet table under
+the session's shared checkpoint folder and read back, which cuts the
+lineage (a lost executor recomputes only the current round) without
+computing the round twice, as an RDD checkpoint of an uncached plan would.
+Two folders are used in turn, so the disk holds at most two rounds.  No step gathers a component, a node's neighbours
 or any pairs of them in one place: a high-degree node is reduced by map-side
 ``min`` aggregation, and its edges are joined, not collected.
 """
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.functions.text import normalize_name
-from loanmart.sources.tables import checkpoint_dir
+from loanmart.sources.tables import work_dir
 
 MAX_ROUNDS = 200
 
@@ -38,14 +40,20 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every node's larger neighbours to its smallest neighbour (itself included).
+
+    The output may repeat edges; the small-star step that always follows
+    removes the repeats, which saves one shuffle per round.
+    """
     both = _both_ways(edges)
     smallest = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    moved = both.where(F.col("v") > F.col("u")).join(smallest, "u").select(F.col("v").alias("x"), F.col("m").alias("y"))
-    return _canonical(moved, "x", "y")
+    moved = both.where(F.col("v") > F.col("u")).join(smallest, "u")
+    return moved.where(F.col("v") != F.col("m")).select(F.least("v", "m").alias("a"), F.greatest("v", "m").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    smaller = _both_ways(edges).where(F.col("v") < F.col("u"))
+    """Connect every node and its smaller neighbours to the smallest of them."""
+    smaller = edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     smallest = smaller.groupBy("u").agg(F.min("v").alias("m"))
     moved = smaller.join(smallest, "u").select(F.col("v").alias("x"), F.col("m").alias("y")).unionByName(
         smallest.select(F.col("u").alias("x"), F.col("m").alias("y"))
@@ -53,18 +61,32 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(moved, "x", "y")
 
 
+def _signature(edges: DataFrame) -> tuple:
+    """Edge count and an order-independent sum of edge hashes, in one aggregation."""
+    row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+    return tuple(row)
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node on an edge; the component is its smallest node.
 
-    Node ids are strings compared in code-point order.
+    Node ids are strings compared in code-point order.  The rounds stop when
+    a round leaves the edge set unchanged (same count and hash sum).
     """
-    checkpoint_dir(edges.sparkSession)
-    current = _canonical(edges, src, dst).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        unchanged = nxt.count() == current.count() and nxt.join(current, ["a", "b"], "left_anti").isEmpty()
-        current = nxt
-        if unchanged:
+    spark = edges.sparkSession
+    root = work_dir(spark, "components")
+
+    def store(df: DataFrame, round_no: int) -> DataFrame:
+        folder = f"{root}/round-{round_no % 2}"
+        df.write.mode("overwrite").parquet(folder)
+        return spark.read.parquet(folder)
+
+    current = store(_canonical(edges, src, dst), 0)
+    signature = _signature(current)
+    for round_no in range(1, MAX_ROUNDS + 1):
+        current = store(_small_star(_large_star(current)), round_no)
+        previous, signature = signature, _signature(current)
+        if signature == previous:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
@@ -115,9 +137,10 @@ def borrower_property_components(borrowers: DataFrame, links: DataFrame) -> Data
 
     A borrower and a property are linked when some mortgage carries both.
     Instead of pairing every borrower of a mortgage with every property of
-    it, the mortgage itself joins the graph as a hub node (only when it has
-    both a borrower and a property), which gives the same components with
-    edges linear in the input.
+    it, each such mortgage links all its borrowers and properties to its
+    smallest property id, which gives the same components with edges linear
+    in the input (a mortgage with borrowers but no property, or the reverse,
+    links nothing).
     """
     borrower_of = borrowers.select(
         "mortgage_id", F.concat(F.lit("1|"), normalize_name(F.col("borrower_name"))).alias("node")
@@ -125,11 +148,13 @@ def borrower_property_components(borrowers: DataFrame, links: DataFrame) -> Data
     property_of = links.where(F.col("property_address_id").isNotNull() & (F.col("property_address_id") != "")).select(
         "mortgage_id", F.concat(F.lit("0|"), F.col("property_address_id")).alias("node")
     ).distinct()
-    hubs = borrower_of.select("mortgage_id").distinct().join(property_of.select("mortgage_id").distinct(), "mortgage_id")
+    anchors = property_of.groupBy("mortgage_id").agg(F.min("node").alias("anchor")).join(
+        borrower_of.select("mortgage_id").distinct(), "mortgage_id", "left_semi"
+    )
     edges = (
         borrower_of.unionByName(property_of)
-        .join(hubs, "mortgage_id", "left_semi")
-        .select(F.concat(F.lit("2|"), F.col("mortgage_id")).alias("src"), F.col("node").alias("dst"))
+        .join(anchors, "mortgage_id")
+        .select(F.col("anchor").alias("src"), F.col("node").alias("dst"))
     )
     nodes = edges.select(F.col("dst").alias("node")).distinct()
     result = _components_with_counts(nodes, edges, {"num_properties": "0|", "num_borrowers": "1|"})

@@ -39,6 +39,15 @@ def run_daily_build(
     fails and ``fail_on_error`` is set; the report is written either way.
     """
     i = Inputs(spark, data_dir)
+    kept = i.keep()
+    try:
+        return _build(spark, i, target_root, as_of, fail_on_error)
+    finally:
+        for df in kept:
+            df.unpersist()
+
+
+def _build(spark: SparkSession, i: Inputs, target_root: str, as_of: str, fail_on_error: bool) -> DataFrame:
     for name, df in (
         ("stage_mortgages", i.mortgages),
         ("stage_addresses", i.addresses),

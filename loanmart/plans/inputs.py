@@ -77,6 +77,17 @@ class Inputs:
     def calendar(self, as_of: str = DEFAULT_AS_OF, ordered: bool = True) -> DataFrame:
         return dimensions.calendar_dimension(self.spark, as_of=as_of, ordered=ordered)
 
+    def keep(self) -> list[DataFrame]:
+        """Keep the parsed staging and enrichment results for jobs that read them many times.
+
+        Staged mortgages and signers feed a dozen checks and models; keeping
+        them (in memory, spilling to disk) parses the raw text once.  A lost
+        executor only recomputes its share from the plan.  Returns the kept
+        frames so the caller can release them.
+        """
+        kept = [self.mortgages.persist(), self.addresses.persist(), self.signers.persist(), self.enriched.persist()]
+        return kept
+
     def quality_tables(self, as_of: str = DEFAULT_AS_OF) -> quality.Tables:
         return quality.Tables(
             addresses=self.addresses, lenders=self.lenders, mortgages=self.mortgages, persons=self.persons,

@@ -136,8 +136,19 @@ def duplicate_property_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 38 checks with failures, severity and status."""
-    return quality.quality_report(spark, Inputs(spark, data_dir).quality_tables())
+    """All 38 checks with failures, severity and status, written as a report table.
+
+    The staged sources are parsed once and kept while the checks run.
+    """
+    i = Inputs(spark, data_dir)
+    kept = i.keep()
+    path = work_dir(spark, "quality-report")
+    try:
+        overwrite_table(quality.quality_report(spark, i.quality_tables()).coalesce(1), path)
+    finally:
+        for df in kept:
+            df.unpersist()
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------- profiling

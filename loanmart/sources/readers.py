@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanmart.sources.schemas import COORDINATE, DATE, FLAG, NUMBER, RAW_COLUMNS, TEXT_LIST
+from loanmart.sources.schemas import COORDINATE, DATE, FLAG, GROWING_TABLES, NUMBER, RAW_COLUMNS, TEXT_LIST
 
 
 class SourceSchemaError(ValueError):
@@ -63,6 +63,26 @@ def conform(table: str, df: DataFrame) -> DataFrame:
     return df.select([F.col(f"`{by_lower[name]}`").alias(name) for name, _ in RAW_COLUMNS[table]])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than half the cluster's cores.
+
+    A provider file written as one Parquet row group is read by one task,
+    which then parses every row alone.  Such inputs are redistributed
+    round-robin before parsing; inputs with enough splits (every realistic
+    large input) are left alone, so no extra shuffle happens at scale.
+    Filters and column selections above still reach the Parquet scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Open raw ``table`` in ``data_dir`` as a conformed DataFrame."""
-    return conform(table, spark.read.parquet(source_path(data_dir, table)))
+    """Open raw ``table`` in ``data_dir`` as a conformed DataFrame.
+
+    Tables that grow with the feed are spread across the cluster when they
+    arrive in too few splits; the lender list is a small reference table.
+    """
+    conformed = conform(table, spark.read.parquet(source_path(data_dir, table)))
+    return spread(conformed) if table in GROWING_TABLES else conformed
