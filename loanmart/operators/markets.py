@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loanmart.operators.activity import LOANS_SQL_CTE
 from loanmart.operators.enrichment import ENRICHED_SQL_CTE
 from loanmart.operators.staging import STAGED_TABLES_SQL
+from loanmart.sources.schemas import MORTGAGE_FLAGS
 
 def _state() -> Column:
     return F.col("borrower_state_code").alias("state_code")
@@ -187,6 +188,30 @@ def recording_lag_by_state(loans: DataFrame) -> DataFrame:
     )
 
 
+def flag_prevalence_by_year(mortgages: DataFrame) -> DataFrame:
+    """Share of staged mortgages carrying each of the 15 flags, per recording year.
+
+    A mortgage counts as flagged when any of its delivered copies has the
+    flag set.  Copies are first reduced to one row per mortgage and year, the
+    year totals are then counted once, and only the 15 small totals per year
+    are turned into rows with ``stack``.
+    """
+    per_loan = mortgages.groupBy(F.year("recording_date").cast("int").alias("recording_year"), "mortgage_id").agg(
+        *[F.bool_or(F.col(flag)).alias(flag) for flag in MORTGAGE_FLAGS.values()]
+    )
+    per_year = per_loan.groupBy("recording_year").agg(
+        F.count(F.lit(1)).alias("num_mortgages"),
+        *[F.count_if(F.col(flag)).alias(flag) for flag in MORTGAGE_FLAGS.values()],
+    )
+    pairs = ", ".join(f"'{flag}', `{flag}`" for flag in MORTGAGE_FLAGS.values())
+    return per_year.selectExpr(
+        "recording_year", "num_mortgages", f"stack({len(MORTGAGE_FLAGS)}, {pairs}) AS (flag, num_flagged)"
+    ).select(
+        "recording_year", "flag", "num_mortgages", F.col("num_flagged").cast("bigint"),
+        (F.col("num_flagged").cast("double") / F.col("num_mortgages").cast("double")).alias("flagged_share"),
+    )
+
+
 # DuckDB statements (test oracles).
 _LOANS = STAGED_TABLES_SQL + ENRICHED_SQL_CTE + LOANS_SQL_CTE
 
@@ -246,3 +271,14 @@ RECORDING_LAG_SQL = _LOANS + (
     "median((recording_date - issuance_date)::DOUBLE), max(recording_date - issuance_date)::INTEGER, "
     "count(*) FILTER (WHERE recording_date < issuance_date)::BIGINT FROM loans WHERE issuance_date IS NOT NULL GROUP BY ALL"
 )
+FLAG_PREVALENCE_SQL = STAGED_TABLES_SQL + (
+    ", y AS (SELECT year(recording_date)::INTEGER AS recording_year, count(DISTINCT mortgage_id)::BIGINT AS n "
+    "FROM stage_mortgages GROUP BY ALL) "
+    + " UNION ALL ".join(
+        f"SELECT y.recording_year, '{flag}' AS flag, y.n, (SELECT count(DISTINCT mortgage_id) FROM stage_mortgages m "
+        f"WHERE year(m.recording_date) = y.recording_year AND m.{flag})::BIGINT AS f, "
+        f"(SELECT count(DISTINCT mortgage_id) FROM stage_mortgages m WHERE year(m.recording_date) = y.recording_year "
+        f"AND m.{flag})::DOUBLE / y.n::DOUBLE FROM y"
+        for flag in MORTGAGE_FLAGS.values()
+    )
+)

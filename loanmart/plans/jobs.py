@@ -306,6 +306,11 @@ def approx_heavy_lenders(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- markets
 
 
+def flag_prevalence_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of staged mortgages carrying each of the 15 flags, per recording year."""
+    return markets.flag_prevalence_by_year(Inputs(spark, data_dir).mortgages)
+
+
 def state_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-over-year growth of volume per state."""
     return markets.state_yoy_growth(Inputs(spark, data_dir).loans)
