@@ -80,25 +80,29 @@ def enrich_mortgages(mortgages: DataFrame, lenders: DataFrame, addresses: DataFr
     )
 
 
-def mortgage_borrowers(mortgages: DataFrame) -> DataFrame:
-    """One row per non-blank borrower name, untrimmed, with its 0-based position."""
+def unnest_with_position(df: DataFrame, keys: list[str], array: str, value: str, index: str) -> DataFrame:
+    """One row per non-blank element of ``array`` with its 0-based position in the original list.
+
+    Positions count skipped elements; values are kept untrimmed.  A NULL or
+    empty list yields no rows.
+    """
     return (
-        mortgages.select("mortgage_id", F.posexplode("borrower_names_array").alias("borrower_index", "borrower_name"))
-        .where(non_blank(F.col("borrower_name")))
-        .select("mortgage_id", "borrower_name", F.col("borrower_index").cast("int"))
+        df.select(*keys, F.posexplode(array).alias(index, value))
+        .where(non_blank(F.col(value)))
+        .select(*keys, value, F.col(index).cast("int"))
     )
 
 
+def mortgage_borrowers(mortgages: DataFrame) -> DataFrame:
+    """One row per non-blank borrower name, untrimmed, with its 0-based position."""
+    return unnest_with_position(mortgages, ["mortgage_id"], "borrower_names_array", "borrower_name", "borrower_index")
+
+
 def signer_represented_entities(signers: DataFrame) -> DataFrame:
     """One row per non-blank entity a staged signer represents, with its position."""
-    return (
-        signers.select(
-            "signer_record_id",
-            "mortgage_id",
-            F.posexplode("signing_on_behalf_of_array").alias("behalf_of_index", "signing_on_behalf_of_entity"),
-        )
-        .where(non_blank(F.col("signing_on_behalf_of_entity")))
-        .select("signer_record_id", "mortgage_id", "signing_on_behalf_of_entity", F.col("behalf_of_index").cast("int"))
+    return unnest_with_position(
+        signers, ["signer_record_id", "mortgage_id"], "signing_on_behalf_of_array", "signing_on_behalf_of_entity",
+        "behalf_of_index",
     )
 
 

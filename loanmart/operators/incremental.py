@@ -51,19 +51,24 @@ def incremental_new_rows(loans: DataFrame, mark: dt.date | None) -> DataFrame:
     return loans.where(F.col("recording_date") > F.lit(mark))
 
 
-def merge_on_grain(stored: DataFrame, delta: DataFrame) -> DataFrame:
-    """Replace stored cells whose nine grain values all equal a new cell's; append the rest.
+def merge_on_keys(stored: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
+    """Upsert: replace stored rows whose ``keys`` all equal a delta row's; append the rest.
 
-    Equality is plain SQL equality, so a NULL grain value never matches and
-    such cells are appended again.
+    Equality is plain SQL equality, so a row with a NULL key never matches
+    and is appended again.  An anti join keeps the unmatched stored rows.
     """
-    keys = delta.select(*[F.col(g).alias(f"_k_{g}") for g in GRAIN])
+    delta_keys = delta.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
     matched = None
-    for g in GRAIN:
-        cond = stored[g] == keys[f"_k_{g}"]
+    for k in keys:
+        cond = stored[k] == delta_keys[f"_k_{k}"]
         matched = cond if matched is None else matched & cond
-    kept = stored.join(keys, matched, "left_anti")
-    return kept.select(*FACT_COLUMNS).unionByName(delta.select(*FACT_COLUMNS))
+    kept = stored.join(delta_keys, matched, "left_anti")
+    return kept.unionByName(delta.select(*stored.columns))
+
+
+def merge_on_grain(stored: DataFrame, delta: DataFrame) -> DataFrame:
+    """The fact's merge: ``merge_on_keys`` on the nine grain columns."""
+    return merge_on_keys(stored.select(*FACT_COLUMNS), delta, GRAIN)
 
 
 def reference_incremental(loans: DataFrame, stored: DataFrame) -> DataFrame:

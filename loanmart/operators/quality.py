@@ -89,6 +89,54 @@ ID_COLUMNS = {
 PROPERTY_LINK_CHECK = ("property_links", "unique_combination:mortgage_id,property_address_id")
 
 
+# ---------------------------------------------------------------- single checks on any table
+#
+# Each returns the violating rows of ``df``.  The suite below evaluates the
+# project's rules in batches (one scan per table), but these work on any
+# DataFrame and column.
+
+
+def check_not_null(df: DataFrame, column: str) -> DataFrame:
+    return df.where(F.col(column).isNull())
+
+
+def check_unique(df: DataFrame, column: str) -> DataFrame:
+    """One row per non-NULL value held by two or more rows, with its count."""
+    return (
+        df.where(F.col(column).isNotNull())
+        .groupBy(column)
+        .agg(F.count(F.lit(1)).alias("record_count"))
+        .where(F.col("record_count") > 1)
+    )
+
+
+def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """Child rows whose non-NULL ``column`` has no equal ``field`` in the parent."""
+    keys = parent.select(F.col(field).alias("_parent_key"))
+    present = child.where(F.col(column).isNotNull())
+    return present.join(keys, present[column] == keys["_parent_key"], "left_anti")
+
+
+def check_range(df: DataFrame, column: str, low=None, high=None) -> DataFrame:
+    """Rows whose non-NULL value lies outside [low, high] (either end may be open)."""
+    return df.where(_outside(F.col(column), low, high))
+
+
+def check_length(df: DataFrame, column: str, low: int, high: int) -> DataFrame:
+    """Rows whose non-NULL text has fewer than ``low`` or more than ``high`` characters."""
+    return df.where(_outside(F.length(F.col(column)), low, high))
+
+
+def check_expression(df: DataFrame, predicate: str) -> DataFrame:
+    """Rows for which a SQL predicate is false (NULL passes)."""
+    return df.where(~F.coalesce(F.expr(predicate), F.lit(True)))
+
+
+def check_unique_combination(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Combinations of ``columns`` (NULL is a value) held by two or more rows."""
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("record_count")).where(F.col("record_count") > 1)
+
+
 def _table(tables: Tables, name: str) -> DataFrame:
     return getattr(tables, "fact" if name == "monthly_activity" else name)
 
@@ -191,11 +239,7 @@ def length_violations(tables: Tables) -> DataFrame:
 
 def duplicate_property_links(property_links: DataFrame) -> DataFrame:
     """(mortgage_id, property_address_id) pairs held by two or more link rows; NULL is a value."""
-    return (
-        property_links.groupBy("mortgage_id", "property_address_id")
-        .agg(F.count(F.lit(1)).alias("record_count"))
-        .where(F.col("record_count") > 1)
-    )
+    return check_unique_combination(property_links, ["mortgage_id", "property_address_id"])
 
 
 def check_catalog() -> list[tuple[str, str, str]]:

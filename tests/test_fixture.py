@@ -204,3 +204,20 @@ def test_schema_check_reports_missing_columns(spark, folder, tmp_path):
     assert len(rows) == 87 and rows[("addresses", "zip_code")] == (False, False)
     with pytest.raises(SourceSchemaError):
         jobs.stage_addresses(spark, broken)
+
+
+def test_single_checks_on_any_table(spark):
+    from loanmart.operators import quality as q
+
+    # Made-up rows with one violation of each kind.
+    df = spark.createDataFrame(
+        [("a", 1, "CA"), ("a", 5, "TX"), (None, -1, "Texas"), ("b", None, None)], "k string, n int, s string"
+    )
+    assert q.check_not_null(df, "k").count() == 1
+    assert [tuple(r) for r in q.check_unique(df, "k").collect()] == [("a", 2)]
+    assert q.check_range(df, "n", 0, 4).count() == 2
+    assert q.check_length(df, "s", 2, 2).count() == 1
+    assert q.check_expression(df, "n >= 0").count() == 1
+    parent = spark.createDataFrame([("a",)], "k string")
+    assert [r.k for r in q.check_relationship(df, "k", parent, "k").collect()] == ["b"]
+    assert q.check_unique_combination(df.select("k"), ["k"]).count() == 1
