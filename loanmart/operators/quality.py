@@ -257,14 +257,29 @@ def check_catalog() -> list[tuple[str, str, str]]:
     return rows
 
 
+def _row_local_counts(tables: Tables) -> DataFrame:
+    """Failures of every not-null, range and length check: one aggregate per table.
+
+    Each table is scanned once; each check is a ``count_if`` in that scan's
+    aggregate, so only one row per table leaves the scan.
+    """
+    out = None
+    for table in NOT_NULL_CHECKS:
+        checks = [(f"not_null:{c}", F.col(c).isNull()) for c in NOT_NULL_CHECKS[table][1]]
+        checks += [(f"range:{c}", _outside(F.col(c), lo, hi)) for c, lo, hi in RANGE_CHECKS.get(table, [])]
+        checks += [(f"length:{c}", _outside(F.length(F.col(c)), lo, hi)) for c, lo, hi in LENGTH_CHECKS.get(table, [])]
+        totals = _table(tables, table).agg(*[F.count_if(bad).alias(f"_c{n}") for n, (_, bad) in enumerate(checks)])
+        pairs = ", ".join(f"'{name}', _c{n}" for n, (name, _) in enumerate(checks))
+        part = totals.selectExpr(f"'{table}' AS table_name", f"stack({len(checks)}, {pairs}) AS (check_name, failures)")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def quality_report(spark: SparkSession, tables: Tables) -> DataFrame:
     """One row per check: failures (violating rows, or repeated values), severity, status."""
-    counted = (
-        null_key_violations(tables).select("table_name", "check_name")
-        .unionByName(duplicate_key_violations(tables).select("table_name", "check_name"))
+    keyed = (
+        duplicate_key_violations(tables).select("table_name", "check_name")
         .unionByName(relationship_violations(tables).select("table_name", "check_name"))
-        .unionByName(range_violations(tables).select("table_name", "check_name"))
-        .unionByName(length_violations(tables).select("table_name", "check_name"))
         .unionByName(
             duplicate_property_links(tables.property_links).select(
                 F.lit(PROPERTY_LINK_CHECK[0]).alias("table_name"), F.lit(PROPERTY_LINK_CHECK[1]).alias("check_name")
@@ -273,6 +288,7 @@ def quality_report(spark: SparkSession, tables: Tables) -> DataFrame:
         .groupBy("table_name", "check_name")
         .agg(F.count(F.lit(1)).alias("failures"))
     )
+    counted = _row_local_counts(tables).unionByName(keyed)
     catalog = spark.createDataFrame(check_catalog(), "table_name string, check_name string, severity string")
     failures = F.coalesce(F.col("failures"), F.lit(0)).cast("bigint")
     return catalog.join(counted, ["table_name", "check_name"], "left").select(

@@ -32,14 +32,18 @@ def run_daily_build(
     target_root: str,
     as_of: str = DEFAULT_AS_OF,
     fail_on_error: bool = True,
+    keep_inputs: bool = False,
 ) -> DataFrame:
     """Run the daily job into ``target_root``; return (table_name, row_count) of what it published.
 
     Raises ``quality.QualityGateError`` after publishing when an error check
     fails and ``fail_on_error`` is set; the report is written either way.
+    ``keep_inputs`` keeps the parsed staging results for the run's dozen
+    consumers; it pays off when parsing costs more than caching, i.e. on
+    large deliveries, and costs time on small ones.
     """
     i = Inputs(spark, data_dir)
-    kept = i.keep()
+    kept = i.keep() if keep_inputs else []
     try:
         return _build(spark, i, target_root, as_of, fail_on_error)
     finally:

@@ -136,18 +136,9 @@ def duplicate_property_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 38 checks with failures, severity and status, written as a report table.
-
-    The staged sources are parsed once and kept while the checks run.
-    """
-    i = Inputs(spark, data_dir)
-    kept = i.keep()
+    """All 38 checks with failures, severity and status, written as a report table."""
     path = work_dir(spark, "quality-report")
-    try:
-        overwrite_table(quality.quality_report(spark, i.quality_tables()).coalesce(1), path)
-    finally:
-        for df in kept:
-            df.unpersist()
+    overwrite_table(quality.quality_report(spark, Inputs(spark, data_dir).quality_tables()), path)
     return spark.read.parquet(path)
 
 
@@ -197,10 +188,11 @@ def monthly_activity_reference_incremental(spark: SparkSession, data_dir: str) -
     """The stored fact after a first load up to 2020-06-30 and one high-water-mark merge run."""
     i = Inputs(spark, data_dir)
     first = work_dir(spark, "fact-first-load")
+    second = work_dir(spark, "fact-merged")
+
     incremental.full_build_fact(spark, _first_load_loans(i, FIRST_LOAD_CUTOFF), first)
     merged = incremental.reference_incremental(i.loans, incremental.read_fact(spark, first))
     # The merge reads the stored table, so its result is written to a new location.
-    second = work_dir(spark, "fact-merged")
     overwrite_table(merged, second, partition_by="recording_month")
     return incremental.read_fact(spark, second)
 
@@ -209,6 +201,7 @@ def monthly_activity_month_refresh(spark: SparkSession, data_dir: str) -> DataFr
     """The stored fact after a first load up to 2020-06-30 and a whole-month refresh."""
     i = Inputs(spark, data_dir)
     path = work_dir(spark, "fact")
+
     incremental.full_build_fact(spark, _first_load_loans(i, FIRST_LOAD_CUTOFF), path)
     incremental.refresh_fact(spark, i.loans, path, as_of=DEFAULT_AS_OF)
     return incremental.read_fact(spark, path)
