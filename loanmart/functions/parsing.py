@@ -3,7 +3,7 @@
 The provider delivers dates, amounts and flags as text, but a source may also
 arrive already typed; every parser here accepts both.  Dates and numbers are
 parsed leniently (bad text becomes NULL), flags strictly (unknown text stops
-the run), matching how the staging contracts treat them.
+the run), as staging requires.
 """
 
 from __future__ import annotations

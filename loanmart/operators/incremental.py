@@ -2,11 +2,11 @@
 
 Two strategies are offered:
 
-* ``reference_incremental`` reproduces the daily load the project has always
-  run: aggregate only loans recorded strictly after the stored table's latest
-  recording date, then merge the new cells on the nine grain columns.  It is
-  kept for comparison; it loses back-dated loans, replaces partial months
-  with the new loans alone and duplicates cells whose grain holds a NULL.
+* ``high_water_mark_merge`` reproduces the historical daily load: aggregate
+  only loans recorded strictly after the stored table's latest recording
+  date, then merge the new cells on the nine grain columns.  It is kept for
+  comparison; it loses back-dated loans, replaces partial months with the
+  new loans alone and duplicates cells whose grain holds a NULL.
 * ``refresh_fact`` (the default) recomputes whole months from the month of
   the high-water mark (or ``as_of``, whichever is earlier) onward, plus any
   named months, and replaces exactly those month partitions.  Medians and
@@ -71,7 +71,7 @@ def merge_on_grain(stored: DataFrame, delta: DataFrame) -> DataFrame:
     return merge_on_keys(stored.select(*FACT_COLUMNS), delta, GRAIN)
 
 
-def reference_incremental(loans: DataFrame, stored: DataFrame) -> DataFrame:
+def high_water_mark_merge(loans: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored table after one high-water-mark incremental run."""
     delta = monthly_activity(incremental_new_rows(loans, high_water_mark(stored)))
     return merge_on_grain(stored, delta)

@@ -191,7 +191,7 @@ def monthly_activity_reference_incremental(spark: SparkSession, data_dir: str) -
     second = work_dir(spark, "fact-merged")
 
     incremental.full_build_fact(spark, _first_load_loans(i, FIRST_LOAD_CUTOFF), first)
-    merged = incremental.reference_incremental(i.loans, incremental.read_fact(spark, first))
+    merged = incremental.high_water_mark_merge(i.loans, incremental.read_fact(spark, first))
     # The merge reads the stored table, so its result is written to a new location.
     overwrite_table(merged, second, partition_by="recording_month")
     return incremental.read_fact(spark, second)

@@ -1 +1 @@
-"""Source contracts, readers and writers."""
+"""Declared raw-source columns, readers and table writers."""

@@ -102,7 +102,7 @@ def test_incremental_modes(spark, folder, tmp_path):
     incremental.full_build_fact(spark, first, path)
     stored = incremental.read_fact(spark, path)
     assert sorted((r.num_mortgages, int(r.total_mortgage_amount)) for r in stored.collect()) == [(1, 500), (2, 301)]
-    merged = incremental.reference_incremental(i.loans, stored).collect()
+    merged = incremental.high_water_mark_merge(i.loans, stored).collect()
     assert sorted((r.recording_month, r.num_mortgages, int(r.total_mortgage_amount)) for r in merged) == [
         (JAN, 1, 400), (JAN, 1, 500), (JAN, 1, 801), (FEB, 1, 900)
     ]
