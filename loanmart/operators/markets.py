@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loanmart.operators.activity import LOANS_SQL_CTE
 from loanmart.operators.enrichment import ENRICHED_SQL_CTE
+from loanmart.operators.quantiles import exact_quantiles
 from loanmart.operators.staging import STAGED_TABLES_SQL
 from loanmart.sources.schemas import MORTGAGE_FLAGS
 
@@ -63,18 +64,19 @@ def state_rolling_12m_volume(loans: DataFrame) -> DataFrame:
 def median_amount_by_county_year(loans: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of loan amounts per state, county and year.
 
-    ``median`` interpolates between the two middle values; the 90th percentile
-    is discrete (the smallest amount with at least 90% of rows at or below).
-    Both aggregate value counts map-side, so a group's state grows with its
-    distinct amounts, not its rows.
+    The median interpolates between the two middle values; the 90th
+    percentile is discrete (the smallest amount with at least 90% of rows at
+    or below).  ``quantiles.exact_quantiles`` spreads a large county over
+    many tasks instead of holding its amounts in one.
     """
-    return loans.groupBy(
-        _state(), F.col("borrower_county").alias("county"), F.year("recording_date").cast("int").alias("year")
-    ).agg(
-        F.count(F.lit(1)).alias("num_rows"),
-        F.median("mortgage_amount").cast("double").alias("median_amount"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY mortgage_amount)").cast("double").alias("p90_amount"),
+    rows = loans.select(
+        _state(), F.col("borrower_county").alias("county"), F.year("recording_date").cast("int").alias("year"),
+        "mortgage_amount",
     )
+    return exact_quantiles(
+        rows, ["state_code", "county", "year"], "mortgage_amount", median="median_amount",
+        discrete={"p90_amount": 0.9}, count="num_rows",
+    ).select("state_code", "county", "year", "num_rows", "median_amount", "p90_amount")
 
 
 def loan_term_distribution(loans: DataFrame) -> DataFrame:
@@ -150,12 +152,16 @@ def borrower_registry_state_mismatch(enriched: DataFrame) -> DataFrame:
 def amount_outliers_by_county(loans: DataFrame, k: float = 10.0) -> DataFrame:
     """Loan rows whose amount exceeds ``k`` times the exact median of their county.
 
-    The per-county medians form a table with one row per county, which Spark
-    broadcasts when small enough and otherwise shuffles by county.
+    The per-county exact medians (``quantiles.exact_quantiles``) form a table
+    with one row per county, which Spark broadcasts when small enough and
+    otherwise shuffles by county.
     """
-    medians = loans.groupBy(
-        F.col("borrower_state_code").alias("_state"), F.col("borrower_county").alias("_county")
-    ).agg(F.median("mortgage_amount").cast("double").alias("county_median"))
+    medians = exact_quantiles(
+        loans.select(
+            F.col("borrower_state_code").alias("_state"), F.col("borrower_county").alias("_county"), "mortgage_amount"
+        ),
+        ["_state", "_county"], "mortgage_amount", median="county_median",
+    )
     same_county = (loans["borrower_state_code"] == medians["_state"]) & loans["borrower_county"].eqNullSafe(medians["_county"])
     amount = F.col("mortgage_amount").cast("double")
     return (
@@ -175,16 +181,17 @@ def amount_outliers_by_county(loans: DataFrame, k: float = 10.0) -> DataFrame:
 def recording_lag_by_state(loans: DataFrame) -> DataFrame:
     """Days from issuance to recording per state and year: median, maximum, negatives."""
     lag = F.datediff("recording_date", "issuance_date")
-    return (
-        loans.where(F.col("issuance_date").isNotNull())
-        .select(_state(), F.year("recording_date").cast("int").alias("year"), lag.alias("_lag"))
-        .groupBy("state_code", "year")
-        .agg(
-            F.count(F.lit(1)).alias("num_rows"),
-            F.median("_lag").cast("double").alias("median_lag"),
-            F.max("_lag").cast("int").alias("max_lag"),
-            F.count_if(F.col("_lag") < 0).alias("negative_lags"),
-        )
+    lags = loans.where(F.col("issuance_date").isNotNull()).select(
+        _state(), F.year("recording_date").cast("int").alias("year"), lag.alias("_lag")
+    )
+    summary = lags.groupBy("state_code", "year").agg(
+        F.count(F.lit(1)).alias("num_rows"),
+        F.max("_lag").cast("int").alias("max_lag"),
+        F.count_if(F.col("_lag") < 0).alias("negative_lags"),
+    )
+    medians = exact_quantiles(lags, ["state_code", "year"], "_lag", median="median_lag")
+    return summary.join(medians, ["state_code", "year"]).select(
+        "state_code", "year", "num_rows", "median_lag", "max_lag", "negative_lags"
     )
 
 
