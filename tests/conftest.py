@@ -37,11 +37,7 @@ def data_root() -> str:
 
 
 def sample_dir(root: str, name: str) -> str:
-    """Folder of one sample: 'sf0.01' under the data root, or the 'odd' copy beside it."""
-    if name == "odd":
-        return os.path.join(os.path.dirname(os.path.abspath(root.rstrip("/"))), "odd") if not os.path.isdir(
-            os.path.join(root, "odd")
-        ) else os.path.join(root, "odd")
+    """Folder of one sample ('sf0.01', 'odd', ...) under the data root."""
     return os.path.join(root, name)
 
 
