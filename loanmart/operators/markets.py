@@ -219,6 +219,31 @@ def flag_prevalence_by_year(mortgages: DataFrame) -> DataFrame:
     )
 
 
+def borrower_address_resolution(enriched: DataFrame) -> DataFrame:
+    """Per registry state and recording month: loans whose borrower address resolves, and why not.
+
+    A loan without a resolvable borrower address (or with one lacking a
+    state) has no place in the monthly fact, so this shows where and when
+    the fact loses loans.  Counts are of distinct mortgage ids; an id counts
+    as resolved when any of its enriched rows has a borrower state.
+    """
+    per_loan = enriched.groupBy(
+        F.col("mortgage_county_state_code").alias("registry_state"), "recording_month", "mortgage_id"
+    ).agg(
+        F.bool_or(F.col("borrower_address_id").isNotNull()).alias("_resolved"),
+        F.bool_or(F.col("borrower_state_code").isNotNull()).alias("_placed"),
+    )
+    return (
+        per_loan.groupBy("registry_state", "recording_month")
+        .agg(
+            F.count(F.lit(1)).alias("num_mortgages"),
+            F.count_if("_resolved").alias("resolved_mortgages"),
+            F.count_if("_placed").alias("placed_mortgages"),
+        )
+        .withColumn("resolved_share", F.col("resolved_mortgages").cast("double") / F.col("num_mortgages").cast("double"))
+    )
+
+
 # DuckDB statements (test oracles).
 _LOANS = STAGED_TABLES_SQL + ENRICHED_SQL_CTE + LOANS_SQL_CTE
 
@@ -289,3 +314,10 @@ FLAG_PREVALENCE_SQL = STAGED_TABLES_SQL + (
         for flag in MORTGAGE_FLAGS.values()
     )
 )
+BORROWER_ADDRESS_RESOLUTION_SQL = STAGED_TABLES_SQL + ENRICHED_SQL_CTE + (
+    " SELECT mortgage_county_state_code, recording_month, count(DISTINCT mortgage_id)::BIGINT, "
+    "count(DISTINCT CASE WHEN borrower_address_id IS NOT NULL THEN mortgage_id END)::BIGINT, "
+    "count(DISTINCT CASE WHEN borrower_state_code IS NOT NULL THEN mortgage_id END)::BIGINT, "
+    "count(DISTINCT CASE WHEN borrower_address_id IS NOT NULL THEN mortgage_id END)::DOUBLE "
+    "/ count(DISTINCT mortgage_id)::DOUBLE FROM enriched GROUP BY ALL"
+)

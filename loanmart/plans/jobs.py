@@ -299,6 +299,11 @@ def approx_heavy_lenders(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- markets
 
 
+def borrower_address_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registry state and month, how many loans resolve to a borrower address and state."""
+    return markets.borrower_address_resolution(Inputs(spark, data_dir).enriched)
+
+
 def flag_prevalence_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of staged mortgages carrying each of the 15 flags, per recording year."""
     return markets.flag_prevalence_by_year(Inputs(spark, data_dir).mortgages)

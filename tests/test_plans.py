@@ -20,7 +20,7 @@ PLANNED = [
     "report_market_trend", "report_geography", "report_loan_types", "activity_rollup_state_county",
     "loan_type_pivot", "activity_calendar_fill", "lender_activity_monthly", "top_lenders_by_state",
     "lender_market_share", "lender_concentration_index", "lender_first_appearance", "lender_name_mismatch",
-    "approx_heavy_lenders", "flag_prevalence_by_year", "state_yoy_growth", "state_rolling_12m_volume",
+    "approx_heavy_lenders", "flag_prevalence_by_year", "borrower_address_resolution", "state_yoy_growth", "state_rolling_12m_volume",
     "median_amount_by_county_year", "loan_term_distribution", "maturity_schedule", "satisfaction_by_vintage",
     "blanket_loan_summary", "borrower_registry_state_mismatch", "amount_outliers_by_county",
     "recording_lag_by_state", "property_loan_history", "refinance_intervals", "open_liens_per_property",
