@@ -470,6 +470,11 @@ def lender_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.lender_type_classifier(Inputs(spark, data_dir).lenders)
 
 
+def lender_dimension_with_predicted_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lender dimension with missing types predicted from names and descriptions."""
+    return models.lender_dimension_with_predicted_types(Inputs(spark, data_dir).lenders)
+
+
 def monthly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan count and volume forecasts per state for the twelve months after 2026-12."""
     return models.monthly_volume_forecast(Inputs(spark, data_dir).loans, as_of=DEFAULT_AS_OF)

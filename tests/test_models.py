@@ -73,3 +73,16 @@ def test_identity_resolution_merges_variants(spark):
     assert ident[("borrower", "m3#0")] == ident[("signer", "s2")]
     assert ident[("borrower", "m4#0")] == ident[("person", "p1")]
     assert len({ident[("borrower", "m1#0")], ident[("borrower", "m3#0")], ident[("borrower", "m4#0")], ident[("person", "p2")]}) == 4
+
+
+def test_lender_dimension_fills_only_missing_types(spark, data_root):
+    folder = sample_dir(data_root, "sf0.1")
+    staged = {(r.lender_id, r.lender_name): r.lender_type for r in Inputs(spark, folder).lenders.collect()}
+    filled = jobs.lender_dimension_with_predicted_types(spark, folder).collect()
+    assert len(filled) == len(Inputs(spark, folder).lenders.collect())
+    for r in filled:
+        recorded = staged[(r.lender_id, r.lender_name)]
+        if recorded is None:
+            assert r.lender_type_source == "predicted" and r.lender_type in models.LENDER_TYPES
+        else:
+            assert r.lender_type_source == "recorded" and r.lender_type == recorded
