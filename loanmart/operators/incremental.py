@@ -117,7 +117,12 @@ def refresh_fact(
     have loans are emptied.
     """
     stored = read_fact(spark, path)
-    mark = high_water_mark(stored)
+    # One small aggregation gives both the high-water mark and the stored months.
+    latest_by_month = (
+        {} if stored is None
+        else {r[0]: r[1] for r in stored.groupBy(PARTITION).agg(F.max("recording_date")).collect()}
+    )
+    mark = max(latest_by_month.values(), default=None)
     if mark is None:
         full_build_fact(spark, loans, path)
         return
@@ -126,7 +131,8 @@ def refresh_fact(
     named = sorted({dt.date.fromisoformat(str(m)).replace(day=1) for m in months})
     month = F.col(PARTITION)
     affected = (month >= F.lit(start)) | month.isin(named) if named else month >= F.lit(start)
-    _write_cells(spark, monthly_activity(loans.where(affected)), path, _months(stored.where(affected)))
+    replaced = {m for m in latest_by_month if m >= start or m in named}
+    _write_cells(spark, monthly_activity(loans.where(affected)), path, replaced)
 
 
 def _new_rows_sql() -> str:
