@@ -9,7 +9,8 @@
   Partitions that must end up empty are cleared with a static
   ``INSERT OVERWRITE`` of no rows.
 * ``work_dir`` names a fresh folder for intermediate tables under the shared
-  folder the cluster sets in ``spark.checkpoint.dir``.
+  folder the cluster sets in ``spark.checkpoint.dir``.  All folders of one
+  application lie in one run folder, which goes when the application ends.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+_RUN = uuid.uuid4().hex
+_MADE: set[str] = set()
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session, set from ``spark.checkpoint.dir``.
@@ -43,10 +47,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def _run_folder(spark: SparkSession) -> str:
+    """This application's folder for intermediate tables, removed when the application ends."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    folder = f"{base.rstrip('/')}/loanmart-work/{spark.sparkContext.applicationId}-{_RUN}"
+    if folder not in _MADE:
+        hadoop = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        files = hadoop.getFileSystem(spark._jsc.hadoopConfiguration())
+        files.mkdirs(hadoop)
+        files.deleteOnExit(hadoop)
+        _MADE.add(folder)
+    return folder
+
+
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path for this run's intermediate tables."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/loanmart-work/{label}-{uuid.uuid4().hex}"
+    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
