@@ -1,9 +1,9 @@
 """Fast whole-text encoding with a tokenizer file.
 
-The tokenizer files used here never let a piece span white space, and running
-text repeats its words.  ``Encoder`` therefore cuts a batch of texts at white
-space, hands each distinct word to the tokenizer once, and puts the ids of the
-texts together with numpy.
+The tokenizer files used here never let a piece span the end of a word, and
+running text repeats its words.  ``WordEncoder`` therefore cuts a batch of texts
+into words, has each distinct word encoded once, and puts the ids of the texts
+together with numpy.  ``Encoder`` does so for files of the tokenizers library.
 """
 
 from __future__ import annotations
@@ -28,42 +28,45 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(shift, lengths) + np.arange(int(lengths.sum()))
 
 
-class Encoder:
-    """Encodes texts to little-endian unsigned ids of 2 bytes, or 4 for a large vocabulary."""
+class WordEncoder:
+    """Encodes batches of texts; subclasses say what a word is and which ids it has."""
 
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.vocabulary = self.tokenizer.get_vocab_size()
-        self.kind = np.dtype("<u2" if self.vocabulary <= 1 << 16 else "<u4")
-        self.forget()
+    kind: np.dtype
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids = np.empty(0, self.kind)
         self.starts = np.zeros(1, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
-        self.ids = np.concatenate([self.ids, np.array(found.ids, self.kind)])
+    def cut(self, texts: pa.Array) -> pa.ListArray | None:
+        """The words of each text, or None if some text can't be cut safely."""
+        raise NotImplementedError
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, and how many each has."""
+        raise NotImplementedError
+
+    def encode_text(self, text: str) -> np.ndarray:
+        """Ids of a text that can't be cut."""
+        raise NotImplementedError
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a batch, and len(texts) + 1 positions where the texts begin and end; null is empty."""
         texts = pc.fill_null(texts, "")
-        if pc.any(pc.match_substring_regex(texts, CONTROL)).as_py():
-            each = [np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, self.kind) for t in texts.to_pylist()]
+        cut = self.cut(texts)
+        if cut is None:
+            each = [self.encode_text(text) for text in texts.to_pylist()]
             return np.concatenate([np.empty(0, self.kind), *each]), np.cumsum([0, *map(len, each)])
         if len(self.known) > MOST_KNOWN:
             self.forget()
-        cut = pc.utf8_split_whitespace(texts)
         words = cut.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
         new = [word for word in distinct if word not in self.known]
         if new:
-            self._learn(new)
+            ids, counts = self.encode_words(new)
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
+            self.ids = np.concatenate([self.ids, ids])
         of_word = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
         at = of_word[words.indices.to_numpy()]
         lengths = self.starts[at + 1] - self.starts[at]
@@ -72,6 +75,29 @@ class Encoder:
         return self.ids[ragged(self.starts[at], lengths)], upto[offsets - offsets[0]]
 
 
+class Encoder(WordEncoder):
+    """Encodes texts to little-endian unsigned ids of 2 bytes, or 4 for a large vocabulary."""
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_file(path)
+        self.vocabulary = self.tokenizer.get_vocab_size()
+        self.kind = np.dtype("<u2" if self.vocabulary <= 1 << 16 else "<u4")
+        self.forget()
+
+    def cut(self, texts: pa.Array) -> pa.ListArray | None:
+        if pc.any(pc.match_substring_regex(texts, CONTROL)).as_py():
+            return None
+        return pc.utf8_split_whitespace(texts)
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(found.ids, self.kind), np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
+
+    def encode_text(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind)
+
+
 @functools.cache
 def encoder(path: str) -> Encoder:
     """This process's encoder for a tokenizer file."""
