@@ -2,7 +2,8 @@
 
 * ``stored`` writes an intermediate table once and reads it back, so that later
   steps neither recompute it nor depend on executors that may be lost.
-* ``running_total`` is a prefix sum over a long key without gathering all rows.
+* ``portions`` bounds what a task works on at once.
+* ``total_before`` is a prefix sum over a long key without gathering all rows.
 * ``whole_groups`` re-cuts a sorted stream of batches so that no group is split.
 * ``partner_pairs`` lists the pairs to compare inside groups, a bounded number
   at a time.
@@ -28,6 +29,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def portions(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task's working arrays stay small."""
+    for batch in batches:
+        for begin in range(0, batch.num_rows, rows):
+            yield batch.slice(begin, rows)
+
+
 def total_before(df: DataFrame, key: str, value: str, within: list[str] | None = None, width: int = 65536) -> DataFrame:
     """(within..., key, before): the sum of ``value`` over all smaller keys.
 

@@ -49,7 +49,7 @@ def hashed_ngrams(parts: list[str], sizes: tuple[int, ...], bits: int) -> tuple[
     for size in sizes:
         mixed = np.full(len(codes), size, np.uint32)
         for k in range(size):
-            stop = len(codes) - k
+            stop = max(0, len(codes) - k)
             mixed[:stop] = (mixed[:stop] ^ codes[k:]) * np.uint32(ODD[k % len(ODD)])
             mixed[:stop] ^= mixed[:stop] >> np.uint32(15)
         buckets = mixed >> np.uint32(32 - bits)

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanmart.llm.batches import partner_pairs, smallest_linked, spread_groups, stored, whole_groups
+from loanmart.llm.batches import partner_pairs, portions, smallest_linked, spread_groups, stored, whole_groups
 from loanmart.operators.graphs import connected_components
 
 WORDS = 5
@@ -145,35 +145,33 @@ def _fingerprints(docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, node, n_words, bytes, bands): ``node`` is a hash of the text's words in order."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for begin in range(0, whole.num_rows, 500):
-                batch = whole.slice(begin, 500)
-                hashes, ends = word_hashes(batch.column("text"))
-                place = np.arange(len(hashes)) - np.repeat(ends[:-1], np.diff(ends))
-                ordered = (hashes ^ (place.astype(np.uint64) * MIX)) * np.uint64(0xD6E8FEB86659FD93)
-                sums = np.r_[np.uint64(0), np.cumsum(ordered ^ (ordered >> np.uint64(32)), dtype=np.uint64)]
-                node = (sums[ends[1:]] - sums[ends[:-1]]).view(np.int64)
-                values = signatures(*shingles(hashes, ends))
-                bands = values.reshape(len(values), BANDS, ROWS).astype(np.uint64)
-                keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64) * MIX, bands.shape[:2]).copy()
-                for k in range(ROWS):
-                    keys = (keys ^ bands[:, :, k]) * MIX
-                    keys ^= keys >> np.uint64(32)
-                full = np.diff(ends) > 0
-                at = np.cumsum(full) - 1
-                low = (values & 255).astype(np.uint8)
-                keys = keys.view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id"),
-                        batch.column("text_hash"),
-                        pa.array(node),
-                        pa.array(np.diff(ends)),
-                        pa.array([low[k].tobytes() if has else None for k, has in zip(at, full)], pa.binary()),
-                        pa.array([keys[k] if has else None for k, has in zip(at, full)], pa.list_(pa.int64())),
-                    ],
-                    names=["doc_id", "text_hash", "node", "n_words", "bytes", "bands"],
-                )
+        for batch in portions(batches):
+            hashes, ends = word_hashes(batch.column("text"))
+            place = np.arange(len(hashes)) - np.repeat(ends[:-1], np.diff(ends))
+            ordered = (hashes ^ (place.astype(np.uint64) * MIX)) * np.uint64(0xD6E8FEB86659FD93)
+            sums = np.r_[np.uint64(0), np.cumsum(ordered ^ (ordered >> np.uint64(32)), dtype=np.uint64)]
+            node = (sums[ends[1:]] - sums[ends[:-1]]).view(np.int64)
+            values = signatures(*shingles(hashes, ends))
+            bands = values.reshape(len(values), BANDS, ROWS).astype(np.uint64)
+            keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64) * MIX, bands.shape[:2]).copy()
+            for k in range(ROWS):
+                keys = (keys ^ bands[:, :, k]) * MIX
+                keys ^= keys >> np.uint64(32)
+            full = np.diff(ends) > 0
+            at = np.cumsum(full) - 1
+            low = (values & 255).astype(np.uint8)
+            keys = keys.view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id"),
+                    batch.column("text_hash"),
+                    pa.array(node),
+                    pa.array(np.diff(ends)),
+                    pa.array([low[k].tobytes() if has else None for k, has in zip(at, full)], pa.binary()),
+                    pa.array([keys[k] if has else None for k, has in zip(at, full)], pa.list_(pa.int64())),
+                ],
+                names=["doc_id", "text_hash", "node", "n_words", "bytes", "bands"],
+            )
 
     return _texts(docs).mapInArrow(compute, "doc_id long, text_hash long, node long, n_words long, bytes binary, bands array<long>")
 
@@ -246,7 +244,7 @@ def _with_shingles(docs: DataFrame, members: DataFrame) -> DataFrame:
     """Add each class's distinct shingles, read from the text of its first document."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             found, upto = shingles(*word_hashes(batch.column("text")))
             sets = [np.unique(found[a:b]).tobytes() for a, b in zip(upto[:-1], upto[1:])]
             kept = [name for name in batch.schema.names if name != "text"]

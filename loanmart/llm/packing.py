@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanmart.llm.batches import stored, total_before
+from loanmart.llm.batches import portions, stored, total_before
 from loanmart.llm.wordpieces import encoder, word_tokenizer
 
 WINDOW = 2048
@@ -46,7 +46,7 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool, part, row = encoder(tokenizer), TaskContext.get().partitionId(), 0
         queue: dict[str | None, int] = defaultdict(int)
-        for batch in batches:
+        for batch in portions(batches):
             ids, ends = tool.encode(batch.column("text"))
             mark = np.array([end_id], tool.kind).tobytes()
             blobs = [ids[a:b].tobytes() + mark for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
@@ -178,7 +178,7 @@ def checked_pieces(pieces: DataFrame) -> DataFrame:
     kept = ["doc_id", "source", "start", "length", "doc_tokens", "sequence_id", "offset"]
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, 2000):
             sums = [id_checksum(*x) for x in zip(batch.column("ids").to_pylist(), batch.column("token_bytes").to_pylist())]
             yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(sums, pa.int64())], names=[*kept, "ids_crc32"])
 

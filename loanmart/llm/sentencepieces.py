@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from loanmart.llm.batches import portions
 from loanmart.llm.wordpieces import WordEncoder
 
 SPACE = "▁"
@@ -101,7 +102,7 @@ class PieceEncoder(WordEncoder):
             undo_right = not halves[0] or (halves[1] is not None and self.score[b] <= self.score[a])
             before, first = (self.score[b], True) if undo_right else (self.score[a], False)
             a, b = (a, halves[1][0]) if undo_right else (halves[0][1], b)
-        if len(self.follows) > 2_000_000:
+        if len(self.follows) > 500_000:
             self.follows.clear()
         self.follows[left, right] = allowed
         return allowed
@@ -172,12 +173,10 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = piece_encoder(model)
-        for whole in batches:
-            for begin in range(0, whole.num_rows, 1000):
-                batch = whole.slice(begin, 1000)
-                ids, ends = tool.encode(batch.column("text"))
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], names=["doc_id", "piece_ids"])
+        for batch in portions(batches):
+            ids, ends = tool.encode(batch.column("text"))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], names=["doc_id", "piece_ids"])
 
     return docs.selectExpr("CAST(doc_id AS long) AS doc_id", "CAST(text AS string) AS text").mapInArrow(encode, "doc_id long, piece_ids array<int>")
 
@@ -187,11 +186,9 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = piece_encoder(model)
-        for whole in batches:
-            for begin in range(0, whole.num_rows, 1000):
-                batch = whole.slice(begin, 1000)
-                texts = [tool.decode(ids or []) for ids in batch.column("piece_ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "piece_ids", "text"])
+        for batch in portions(batches, 200):
+            texts = [tool.decode(ids or []) for ids in batch.column("piece_ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "piece_ids", "text"])
 
     return encoded.select("doc_id", "piece_ids").mapInArrow(decode, "doc_id long, piece_ids array<int>, text string")
 

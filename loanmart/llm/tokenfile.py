@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanmart.llm.batches import total_before
+from loanmart.llm.batches import portions, total_before
 from loanmart.llm.wordpieces import encoder, word_tokenizer
 from loanmart.sources.tables import work_dir
 
@@ -79,7 +79,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int = D
             }
             return pa.RecordBatch.from_pylist([row], arrow_schema)
 
-        for batch in batches:
+        for batch in portions(batches):
             ids, ends = tool.encode(batch.column("text"))
             for doc, a, b in zip(batch.column("doc_id").to_pylist(), ends[:-1].tolist(), ends[1:].tolist()):
                 docs_held.append(doc)

@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanmart.llm.batches import learning_rows, stored
+from loanmart.llm.batches import learning_rows, portions, stored
 from loanmart.llm.chargrams import hashed_ngrams, stretches
 
 SIZES = (4, 5)
@@ -67,12 +67,11 @@ def _document_frequencies(labelled: DataFrame) -> pd.DataFrame:
         every = np.arange((1 << BITS) + 1, dtype=np.int32)
         every[-1] = -1
         totals = np.zeros((2, 1 << BITS), np.int64)
-        for batch in batches:
+        for batch in portions(batches, 200):
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
-            for begin in range(0, batch.num_rows, 200):
-                rows, buckets = held_features(batch.column("text").slice(begin, 200).to_pylist(), every)
-                for label in (0, 1):
-                    totals[label] += np.bincount(buckets[toxic[begin + rows] == label], minlength=1 << BITS)
+            rows, buckets = held_features(batch.column("text").to_pylist(), every)
+            for label in (0, 1):
+                totals[label] += np.bincount(buckets[toxic[rows] == label], minlength=1 << BITS)
         full = np.flatnonzero(totals.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(totals[1][full]), pa.array(totals[0][full])], names=["bucket", "toxic", "clean"])
 
@@ -112,16 +111,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: int = LEARN_FRO
     ratio = ratio[best]
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for begin in range(0, batch.num_rows, 1000):
-                part = batch.slice(begin, 1000)
-                rows, features = held_features(part.column("text").to_pylist(), feature_of)
-                dense = np.zeros((part.num_rows, len(ratio)))
-                dense[rows, features] = ratio[features]
-                offsets = np.arange(0, dense.size + 1, len(ratio), dtype=np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("toxic").cast(pa.float64()), pa.ListArray.from_arrays(offsets, dense.ravel())], names=["label", "values"]
-                )
+        for batch in portions(batches):
+            rows, features = held_features(batch.column("text").to_pylist(), feature_of)
+            dense = np.zeros((batch.num_rows, len(ratio)))
+            dense[rows, features] = ratio[features]
+            offsets = np.arange(0, dense.size + 1, len(ratio), dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("toxic").cast(pa.float64()), pa.ListArray.from_arrays(offsets, dense.ravel())], names=["label", "values"]
+            )
 
     rows = stored(labelled.mapInArrow(vectors, "label double, values array<double>"), "vectors")
     fitted = LogisticRegression(regParam=PENALTY, standardization=False, maxIter=60).fit(rows.select("label", array_to_vector("values").alias("features")))
