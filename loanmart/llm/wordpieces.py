@@ -17,10 +17,13 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words whose ids one process remembers before it starts anew.
-MOST_KNOWN = 500_000
+MOST_KNOWN = 800_000
 #: Separators that Arrow takes for white space and tokenizers take for signs.
 CONTROL = "[\x1c-\x1f]"
 
+#: A place where a word ends without white space; cutting there too leaves far fewer distinct words.
+SIGN_AFTER_LETTER = r"(\p{L})([.,!?])"
+
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions starts[i], starts[i] + 1, ... for lengths[i] steps, one run after the other."""
@@ -88,7 +91,7 @@ class Encoder(WordEncoder):
     def cut(self, texts: pa.Array) -> pa.ListArray | None:
         if pc.any(pc.match_substring_regex(texts, CONTROL)).as_py():
             return None
-        return pc.utf8_split_whitespace(texts)
+        return pc.utf8_split_whitespace(pc.replace_substring_regex(texts, SIGN_AFTER_LETTER, r"\1 \2"))
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
