@@ -15,14 +15,14 @@ or any pairs of them in one place: a high-degree node is reduced by map-side
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.functions.text import normalize_name
 from loanmart.sources.tables import work_dir
 
-MAX_ROUNDS = 200
-
 
 def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Undirected edges as distinct (a, b) with a < b; self-loops dropped."""
@@ -83,13 +83,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
     current = store(_canonical(edges, src, dst), 0)
     signature = _signature(current)
-    for round_no in range(1, MAX_ROUNDS + 1):
+    for round_no in count(1):
         current = store(_small_star(_large_star(current)), round_no)
         previous, signature = signature, _signature(current)
         if signature == previous:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
     # At convergence every component is a star around its smallest node.
     centres = current.select(F.col("a").alias("node"), F.col("a").alias("component"))
     leaves = current.select(F.col("b").alias("node"), F.col("a").alias("component"))
@@ -106,22 +104,19 @@ def _components_with_counts(nodes: DataFrame, edges: DataFrame, kinds: dict[str,
     return labelled.join(counts, "component")
 
 
-def entity_signer_components(entities: DataFrame, signers: DataFrame) -> DataFrame:
+def entity_signer_components(signers: DataFrame) -> DataFrame:
     """Networks of represented companies and trusts connected through the people who sign for them.
 
     Nodes are normalised entity names and normalised signer full names (two
     kinds, kept apart by a prefix that sorts entities first, so a
-    component's smallest node is its smallest entity).
+    component's smallest node is its smallest entity).  A signer row links its
+    own name to its own entities; signer ids repeat with other content.
     """
-    entity_of = entities.select(
-        "signer_record_id", F.concat(F.lit("0|"), normalize_name(F.col("signing_on_behalf_of_entity"))).alias("entity_node")
-    ).where(F.col("entity_node") != "0|")
-    signer_of = signers.select(
-        "signer_record_id", F.concat(F.lit("1|"), normalize_name(F.col("signer_full_name_normalized"))).alias("signer_node")
-    ).where(F.col("signer_node").isNotNull() & (F.col("signer_node") != "1|"))
-    edges = entity_of.join(signer_of, "signer_record_id").select(
-        F.col("signer_node").alias("src"), F.col("entity_node").alias("dst")
-    )
+    entity_of = signers.select(
+        F.concat(F.lit("1|"), normalize_name(F.col("signer_full_name_normalized"))).alias("src"),
+        F.explode("signing_on_behalf_of_array").alias("entity"),
+    ).select("src", F.concat(F.lit("0|"), normalize_name(F.col("entity"))).alias("entity_node")).where(F.col("entity_node") != "0|")
+    edges = entity_of.where(F.col("src") != "1|").select("src", F.col("entity_node").alias("dst"))
     nodes = entity_of.select(F.col("entity_node").alias("node")).unionByName(edges.select(F.col("src").alias("node"))).distinct()
     result = _components_with_counts(nodes, edges, {"num_entities": "0|", "num_signers": "1|"})
     return result.where(F.startswith(F.col("node"), F.lit("0|"))).select(

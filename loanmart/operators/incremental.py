@@ -7,12 +7,12 @@ Two strategies are offered:
   date, then merge the new cells on the nine grain columns.  It is kept for
   comparison; it loses back-dated loans, replaces partial months with the
   new loans alone and duplicates cells whose grain holds a NULL.
-* ``refresh_fact`` (the default) recomputes whole months from the month of
-  the high-water mark (or ``as_of``, whichever is earlier) onward, plus any
-  named months, and replaces exactly those month partitions.  Medians and
+* ``refresh_fact`` (the default) recomputes whole months and replaces exactly
+  those month partitions.  It finds the months whose loans changed since the
+  last run, late, corrected and withdrawn loans included, so the table always
+  equals a full build, also after a run that was stopped part-way.  Medians and
   distinct counts do not add up across deliveries, so whole months are the
-  unit of refresh.  With no changes to earlier months the table equals a
-  full build, and running it twice changes nothing.
+  unit of refresh.
 
 The stored fact is a Parquet table partitioned by ``recording_month``.
 """
@@ -29,6 +29,7 @@ from loanmart.operators.activity import FACT_COLUMNS, FACT_SCHEMA, GRAIN, monthl
 from loanmart.sources.tables import read_table, replace_partitions
 
 PARTITION = "recording_month"
+DIGESTS = "recording_month date, n_loans long, digest string"
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame | None:
@@ -97,42 +98,46 @@ def _write_cells(spark: SparkSession, cells: DataFrame, path: str, replaced: set
         cells.unpersist()
 
 
+def _month_digests(loans: DataFrame) -> dict[dt.date, tuple]:
+    """Row count and a hash of all rows per month; one value per month reaches the driver."""
+    rows = F.xxhash64(*loans.columns).cast("decimal(38,0)")
+    found = loans.groupBy(PARTITION).agg(F.count(F.lit(1)), F.sum(rows).cast("string"))
+    return {r[0]: (r[1], r[2]) for r in found.collect()}
+
+
+def _digests_path(path: str) -> str:
+    return f"{path.rstrip('/')}_months"
+
+
+def _store_digests(spark: SparkSession, path: str, digests: dict[dt.date, tuple]) -> None:
+    rows = [(month, *digest) for month, digest in digests.items()]
+    spark.createDataFrame(rows, DIGESTS).coalesce(1).write.mode("overwrite").parquet(_digests_path(path))
+
+
 def full_build_fact(spark: SparkSession, loans: DataFrame, path: str) -> None:
     """Write the fact from all loans, replacing every stored month."""
-    stored = read_fact(spark, path)
-    old_months = _months(stored) if stored is not None else set()
-    _write_cells(spark, monthly_activity(loans), path, old_months)
+    refresh_fact(spark, loans, path, full=True)
 
 
-def refresh_fact(
-    spark: SparkSession,
-    loans: DataFrame,
-    path: str,
-    as_of: str | dt.date | None = None,
-    months: Iterable[str | dt.date] = (),
-) -> None:
-    """Recompute whole months from the high-water month onward, plus ``months``.
+def refresh_fact(spark: SparkSession, loans: DataFrame, path: str, months: Iterable[str | dt.date] = (), full: bool = False) -> None:
+    """Recompute every month whose loans were added, corrected or withdrawn since the last run, plus ``months``.
 
-    A missing or empty stored table is built in full.  Months that no longer
-    have loans are emptied.
+    ``full`` recomputes all months.  Which loans a stored month was made of is
+    kept as a count and a hash beside the table.  The entries of the months to
+    be rewritten are removed before the first of them is touched and come back
+    after the last, so a run that was stopped anywhere is made good by the next.
     """
     stored = read_fact(spark, path)
-    # One small aggregation gives both the high-water mark and the stored months.
-    latest_by_month = (
-        {} if stored is None
-        else {r[0]: r[1] for r in stored.groupBy(PARTITION).agg(F.max("recording_date")).collect()}
-    )
-    mark = max(latest_by_month.values(), default=None)
-    if mark is None:
-        full_build_fact(spark, loans, path)
-        return
-    limit = dt.date.today() if as_of is None else dt.date.fromisoformat(str(as_of))
-    start = min(mark, limit).replace(day=1)
-    named = sorted({dt.date.fromisoformat(str(m)).replace(day=1) for m in months})
-    month = F.col(PARTITION)
-    affected = (month >= F.lit(start)) | month.isin(named) if named else month >= F.lit(start)
-    replaced = {m for m in latest_by_month if m >= start or m in named}
-    _write_cells(spark, monthly_activity(loans.where(affected)), path, replaced)
+    stored_months = _months(stored) if stored is not None else set()
+    known = read_table(spark, _digests_path(path), DIGESTS)
+    before = {} if full or known is None else {r[0]: (r[1], r[2]) for r in known.collect()}
+    now = _month_digests(loans)
+    named = {dt.date.fromisoformat(str(m)).replace(day=1) for m in months}
+    changed = {m for m in now.keys() | before.keys() | stored_months if now.get(m) != before.get(m) or m in named or m not in now}
+    if changed or stored is None:
+        _store_digests(spark, path, {m: digest for m, digest in before.items() if m not in changed})
+        _write_cells(spark, monthly_activity(loans.where(F.col(PARTITION).isin(sorted(changed)))), path, stored_months & changed)
+        _store_digests(spark, path, now)
 
 
 def _new_rows_sql() -> str:

@@ -98,7 +98,7 @@ def person_signer_matches(persons: DataFrame, signers: DataFrame) -> DataFrame:
     signer_names = signers.select(
         "signer_record_id", normalize_name(F.col("signer_full_name_normalized")).alias("matched_name")
     ).where(F.col("matched_name").isNotNull() & (F.col("matched_name") != "")).distinct()
-    return people.join(signer_names, "matched_name", "inner").select("person_id", "signer_record_id", "matched_name").distinct()
+    return people.join(signer_names, "matched_name", "inner").select("person_id", "signer_record_id", "matched_name")
 
 
 def company_directory(persons: DataFrame) -> DataFrame:

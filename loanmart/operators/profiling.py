@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanmart.sources.readers import column_report
+from loanmart.sources.readers import column_report, type_declared
 
 
 def source_schema_check(spark: SparkSession, raw_tables: dict[str, DataFrame]) -> DataFrame:
@@ -14,7 +14,7 @@ def source_schema_check(spark: SparkSession, raw_tables: dict[str, DataFrame]) -
     Only the schemas are inspected, so the check is instant at any size and
     can stop a run before staging reads any data.
     """
-    rows = [r for table, df in raw_tables.items() for r in column_report(table, df)]
+    rows = [r for table, df in raw_tables.items() for r in column_report(table, df, type_declared)]
     return spark.createDataFrame(rows, "table_name string, column_name string, present boolean, type_ok boolean")
 
 

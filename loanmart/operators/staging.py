@@ -104,8 +104,8 @@ def stage_addresses(raw: DataFrame) -> DataFrame:
         F.col("county").alias("county_name"),
         F.col("state").alias("state_code"),
         zip_trimmed.alias("zip_code"),
-        F.col("latitude").cast("double").alias("latitude"),
-        F.col("longitude").cast("double").alias("longitude"),
+        F.col("latitude").try_cast("double").alias("latitude"),
+        F.col("longitude").try_cast("double").alias("longitude"),
     )
 
 

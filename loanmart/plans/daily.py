@@ -4,7 +4,7 @@ Order of work, as the daily schedule runs it:
 
 1. Publish the five staged sources as views (they are cheap, lazy plans).
 2. Overwrite the calendar, lender and property dimensions in full.
-3. Refresh the monthly fact by whole months (a full build on the first run).
+3. Refresh the months of the fact whose loans changed (all on the first run).
 4. Run the 38 quality checks over what was published, write the report next
    to the tables, and fail the run when an error-severity check fails.
 
@@ -15,13 +15,14 @@ months, so the published tables do not change.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart.operators import dimensions, incremental, quality
 from loanmart.plans.inputs import DEFAULT_AS_OF, Inputs
-from loanmart.sources.tables import overwrite_table, publish_view
+from loanmart.sources.tables import overwrite_table, publish_view, work_dir
 
 PUBLISHED = ("calendar_dimension", "lender_dimension", "property_dimension", "monthly_activity")
 
@@ -33,6 +34,8 @@ def run_daily_build(
     as_of: str = DEFAULT_AS_OF,
     fail_on_error: bool = True,
     keep_inputs: bool = False,
+    months: Iterable[str] = (),
+    full_refresh: bool = False,
 ) -> DataFrame:
     """Run the daily job into ``target_root``; return (table_name, row_count) of what it published.
 
@@ -40,18 +43,21 @@ def run_daily_build(
     fails and ``fail_on_error`` is set; the report is written either way.
     ``keep_inputs`` keeps the parsed staging results for the run's dozen
     consumers; it pays off when parsing costs more than caching, i.e. on
-    large deliveries, and costs time on small ones.
+    large deliveries, and costs time on small ones.  The fact is refreshed for
+    the months whose loans changed, plus ``months``; ``full_refresh`` rebuilds all.
     """
     i = Inputs(spark, data_dir)
     kept = i.keep() if keep_inputs else []
     try:
-        return _build(spark, i, target_root, as_of, fail_on_error)
+        return _build(spark, i, target_root, as_of, fail_on_error, months, full_refresh)
     finally:
         for df in kept:
             df.unpersist()
 
 
-def _build(spark: SparkSession, i: Inputs, target_root: str, as_of: str, fail_on_error: bool) -> DataFrame:
+def _build(
+    spark: SparkSession, i: Inputs, target_root: str, as_of: str, fail_on_error: bool, months: Iterable[str], full_refresh: bool
+) -> DataFrame:
     for name, df in (
         ("stage_mortgages", i.mortgages),
         ("stage_addresses", i.addresses),
@@ -65,7 +71,9 @@ def _build(spark: SparkSession, i: Inputs, target_root: str, as_of: str, fail_on
     overwrite_table(dimensions.calendar_dimension(spark, as_of=as_of), paths["calendar_dimension"])
     overwrite_table(dimensions.lender_dimension(i.lenders), paths["lender_dimension"])
     overwrite_table(dimensions.property_dimension(i.addresses), paths["property_dimension"])
-    incremental.refresh_fact(spark, i.loans, paths["monthly_activity"], as_of=as_of)
+    enriched = work_dir(spark, "loans")
+    i.loans.write.parquet(enriched)
+    incremental.refresh_fact(spark, spark.read.parquet(enriched), paths["monthly_activity"], months, full_refresh)
 
     published = {name: spark.read.parquet(paths[name]) for name in PUBLISHED[:3]}
     fact = incremental.read_fact(spark, paths["monthly_activity"])

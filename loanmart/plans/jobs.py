@@ -203,7 +203,7 @@ def monthly_activity_month_refresh(spark: SparkSession, data_dir: str) -> DataFr
     path = work_dir(spark, "fact")
 
     incremental.full_build_fact(spark, _first_load_loans(i, FIRST_LOAD_CUTOFF), path)
-    incremental.refresh_fact(spark, i.loans, path, as_of=DEFAULT_AS_OF)
+    incremental.refresh_fact(spark, i.loans, path)
     return incremental.read_fact(spark, path)
 
 
@@ -452,8 +452,7 @@ def audit_sample_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_signer_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies and trusts grouped into networks through the people who sign for them."""
-    i = Inputs(spark, data_dir)
-    return graphs.entity_signer_components(i.represented_entities, i.signers)
+    return graphs.entity_signer_components(Inputs(spark, data_dir).signers)
 
 
 def borrower_property_components(spark: SparkSession, data_dir: str) -> DataFrame:

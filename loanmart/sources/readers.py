@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import os
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanmart.sources.schemas import COORDINATE, DATE, FLAG, GROWING_TABLES, NUMBER, RAW_COLUMNS, TEXT_LIST
+from loanmart.sources.schemas import COORDINATE, DATE, FLAG, NUMBER, RAW_COLUMNS, TEXT_LIST
 
 
 class SourceSchemaError(ValueError):
@@ -39,18 +41,30 @@ def type_accepted(kind: str, dtype: T.DataType) -> bool:
     return False
 
 
+def type_declared(kind: str, dtype: T.DataType) -> bool:
+    """Whether a raw column of this kind is text or already has the type that staging gives it."""
+    staged = {
+        DATE: T.DateType(), NUMBER: T.DecimalType(38, 0), FLAG: T.BooleanType(), COORDINATE: T.DoubleType(),
+    }
+    if kind == TEXT_LIST:
+        return isinstance(dtype, T.StringType) or (isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StringType))
+    return isinstance(dtype, T.StringType) or dtype == staged.get(kind)
+
+
 def source_path(data_dir: str, table: str) -> str:
     return os.path.join(data_dir, f"{table}.parquet")
 
 
-def column_report(table: str, df: DataFrame) -> list[tuple[str, str, bool, bool]]:
+def column_report(
+    table: str, df: DataFrame, accepts: Callable[[str, T.DataType], bool] = type_accepted
+) -> list[tuple[str, str, bool, bool]]:
     """(table, column, present, type_ok) for every declared column of a raw table."""
     by_lower = {f.name.lower(): f for f in df.schema.fields}
     rows = []
     for name, kind in RAW_COLUMNS[table]:
         field = by_lower.get(name.lower())
         present = field is not None
-        rows.append((table, name, present, present and type_accepted(kind, field.dataType)))
+        rows.append((table, name, present, present and accepts(kind, field.dataType)))
     return rows
 
 
@@ -63,26 +77,6 @@ def conform(table: str, df: DataFrame) -> DataFrame:
     return df.select([F.col(f"`{by_lower[name]}`").alias(name) for name, _ in RAW_COLUMNS[table]])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than half the cluster's cores.
-
-    A provider file written as one Parquet row group is read by one task,
-    which then parses every row alone.  Such inputs are redistributed
-    round-robin before parsing; inputs with enough splits (every realistic
-    large input) are left alone, so no extra shuffle happens at scale.
-    Filters and column selections above still reach the Parquet scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Open raw ``table`` in ``data_dir`` as a conformed DataFrame.
-
-    Tables that grow with the feed are spread across the cluster when they
-    arrive in too few splits; the lender list is a small reference table.
-    """
-    conformed = conform(table, spark.read.parquet(source_path(data_dir, table)))
-    return spread(conformed) if table in GROWING_TABLES else conformed
+    """Open raw ``table`` in ``data_dir`` as a conformed DataFrame."""
+    return conform(table, spark.read.parquet(source_path(data_dir, table)))

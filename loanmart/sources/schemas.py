@@ -67,6 +67,3 @@ RAW_COLUMNS: dict[str, list[tuple[str, str]]] = {
 }
 
 SOURCE_TABLES = tuple(RAW_COLUMNS)
-
-# Tables whose size grows with the feed; ``lenders`` is a small reference list.
-GROWING_TABLES = ("mortgages", "addresses", "signers", "persons")

@@ -106,10 +106,10 @@ def test_incremental_modes(spark, folder, tmp_path):
     assert sorted((r.recording_month, r.num_mortgages, int(r.total_mortgage_amount)) for r in merged) == [
         (JAN, 1, 400), (JAN, 1, 500), (JAN, 1, 801), (FEB, 1, 900)
     ]
-    incremental.refresh_fact(spark, i.loans, path, as_of="2026-12-31")
+    incremental.refresh_fact(spark, i.loans, path)
     once = sorted(tuple(r) for r in incremental.read_fact(spark, path).collect())
     assert once == sorted(tuple(r) for r in jobs.monthly_activity_full_build(spark, folder).collect())
-    incremental.refresh_fact(spark, i.loans, path, as_of="2026-12-31")
+    incremental.refresh_fact(spark, i.loans, path)
     assert sorted(tuple(r) for r in incremental.read_fact(spark, path).collect()) == once
 
 
@@ -118,14 +118,14 @@ def test_refresh_empties_months_without_loans(spark, folder, tmp_path):
     path = str(tmp_path / "fact")
     incremental.full_build_fact(spark, i.loans, path)
     without_february = i.loans.where("recording_month < DATE'2024-02-01'")
-    incremental.refresh_fact(spark, without_february, path, as_of="2026-12-31", months=["2024-02-01"])
+    incremental.refresh_fact(spark, without_february, path, months=["2024-02-01"])
     months = {r.recording_month for r in incremental.read_fact(spark, path).collect()}
     assert months == {JAN}
 
 
 def test_refresh_on_missing_table_builds_everything(spark, folder, tmp_path):
     path = str(tmp_path / "never-written")
-    incremental.refresh_fact(spark, Inputs(spark, folder).loans, path, as_of="2026-12-31")
+    incremental.refresh_fact(spark, Inputs(spark, folder).loans, path)
     assert incremental.read_fact(spark, path).count() == 3
 
 

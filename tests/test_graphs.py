@@ -6,6 +6,8 @@ from __future__ import annotations
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+import pytest
+
 from loanmart.operators import graphs
 from loanmart.plans import jobs
 from tests.conftest import duck, sample_dir
@@ -85,17 +87,16 @@ def test_borrower_property_components(spark, data_root):
     assert got == want
 
 
-def test_entity_signer_components(spark, data_root):
-    folder = sample_dir(data_root, "sf0.01")
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_entity_signer_components(spark, data_root, sample):
+    folder = sample_dir(data_root, sample)
     con = duck(folder)
-    from loanmart.operators.enrichment import REPRESENTED_SQL_CTE
     from loanmart.operators.staging import STAGED_TABLES_SQL
 
     rows = con.execute(
-        STAGED_TABLES_SQL + REPRESENTED_SQL_CTE
-        + " SELECT r.signing_on_behalf_of_entity, s.signer_full_name_normalized FROM represented r "
-        "JOIN stage_signers s USING (signer_record_id)"
+        STAGED_TABLES_SQL + " SELECT unnest(signing_on_behalf_of_array), signer_full_name_normalized FROM stage_signers"
     ).fetchall()
+    rows = [(entity, name) for entity, name in rows if entity is not None]
     entities = {"0|" + _norm(e) for e, _ in rows if _norm(e)}
     edges = [("1|" + _norm(s), "0|" + _norm(e)) for e, s in rows if s is not None and _norm(s) and _norm(e)]
     expected = union_find(edges)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from loanmart.operators import models
@@ -42,6 +43,23 @@ def test_forecast_shape(spark, data_root):
         assert months[0] == dt.date(2027, 1, 1) and months[-1] == dt.date(2027, 12, 1) and len(months) == 12
 
 
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_every_state_has_a_forecast_and_every_loan_a_score(spark, data_root, sample):
+    folder = sample_dir(data_root, sample)
+    loans = Inputs(spark, folder).loans
+    states = {r[0] for r in loans.where("recording_month <= '2026-12-31'").select("borrower_state_code").distinct().collect()}
+    assert {r.state_code for r in jobs.monthly_volume_forecast(spark, folder).collect()} == states
+    scored = models.mortgage_amount_anomaly(loans)
+    assert scored.count() == loans.count() and scored.where("anomaly_score IS NULL").count() == 0
+
+
+def test_forecast_against_held_back_year(spark, data_root):
+    loans = Inputs(spark, sample_dir(data_root, "sf0.1")).loans
+    forecast = models.monthly_volume_forecast(loans, as_of="2024-12-31").agg(F.sum("num_mortgages_forecast")).first()[0]
+    actual = loans.where(F.year("recording_date") == 2025).select("mortgage_id").distinct().count()
+    assert 0.6 * actual < forecast < 1.5 * actual
+
+
 def test_anomaly_ranks_planted_outlier_first(spark, data_root):
     folder = sample_dir(data_root, "sf0.01")
     loans = Inputs(spark, folder).loans
