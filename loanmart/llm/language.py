@@ -105,8 +105,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
             best, score = shared.value.scores(texts.tolist())
             yield pd.DataFrame({"lang_pred": names[best], "lang_score": score})
 
+    # Declared non-deterministic so that Spark scores each text once, not once per use of the result.
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    found = docs.withColumn("_found", identify(F.col("text")))
+    found = docs.withColumn("_found", identify.asNondeterministic()(F.col("text")))
     return found.withColumns(
         {
             "lang_pred": F.when(lettered, F.col("_found.lang_pred")).otherwise(UNKNOWN),

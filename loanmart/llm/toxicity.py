@@ -134,7 +134,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for texts in batches:
             yield pd.Series(shared.value.scores(texts.tolist()))
 
-    return docs.withColumn("toxicity", score(F.col("text").cast("string")))
+    # Declared non-deterministic so that a filter on the score doesn't compute it again.
+    return docs.withColumn("toxicity", score.asNondeterministic()(F.col("text").cast("string")))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

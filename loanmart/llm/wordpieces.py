@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words whose ids one process remembers before it starts anew.
-MOST_KNOWN = 800_000
+MOST_KNOWN = 300_000
 #: Separators that Arrow takes for white space and tokenizers take for signs.
 CONTROL = "[\x1c-\x1f]"
 
