@@ -32,25 +32,25 @@ BLOCKS = HEADINGS | PARAGRAPHS | {
     "address", "article", "aside", "blockquote", "body", "center", "details", "dialog", "div", "dl", "fieldset", "figure",
     "footer", "form", "header", "hgroup", "hr", "html", "main", "menu", "nav", "ol", "section", "table", "tbody", "tfoot",
     "thead", "tr", "ul", "caption",
-}
+}
 #: Elements that never hold article text.
 OUTSIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "head", "button", "select", "svg", "canvas", "audio", "video", "object", "map"}
 #: An opening tag closes open elements of these kinds first.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
     "option": {"option"},
-}
+}
 #: Words in a class, id or role that mark parts outside the article.
 CERTAIN = {
     "ad", "ads", "adsense", "advert", "advertisement", "adverts", "comment", "comments", "consent", "cookie", "cookies",
     "disqus", "gdpr", "sponsor", "sponsored",
-}
+}
 LIKELY = {
     "alert", "banner", "breadcrumb", "breadcrumbs", "complementary", "contentinfo", "dialog", "footer", "header", "login",
     "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pager", "pagination", "popup",
     "promo", "promotion", "recommended", "related", "replies", "respond", "search", "share", "sharing", "sidebar", "signup",
     "social", "subscribe", "toolbar", "widget",
-}
+}
 
 
 class Tree:

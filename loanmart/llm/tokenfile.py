@@ -76,7 +76,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int = D
                 "shard": shard, "block": number, "block_start": before, "n_ids": held, "bits": bits,
                 "first_doc": min(known, default=None), "last_doc": max(known, default=None), "doc_ids": docs_held,
                 "ends": np.cumsum([len(x) for x in ids_held]).tolist(), "payload": packed_bits(np.concatenate(ids_held), bits),
-            }
+            }
             return pa.RecordBatch.from_pylist([row], arrow_schema)
 
         for batch in portions(batches):

@@ -54,7 +54,7 @@ PAGE = """<!DOCTYPE html><html><head><title>x</title><script>if (a < b) document
 def test_main_text():
     assert pages.main_text(PAGE).split("\n\n") == [
         "Title & more", "A first paragraph, with commas, and bold words. Next line.", "A second one, never closed, <really>.", "one", "two",
-    ]
+    ]
     assert [pages.main_text(x) for x in (None, "", "<", "<nav>a</nav>", "plain")] == ["", "", "<", "", "plain"]
 
 
