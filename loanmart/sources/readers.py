@@ -45,7 +45,7 @@ def type_declared(kind: str, dtype: T.DataType) -> bool:
     """Whether a raw column of this kind is text or already has the type that staging gives it."""
     staged = {
         DATE: T.DateType(), NUMBER: T.DecimalType(38, 0), FLAG: T.BooleanType(), COORDINATE: T.DoubleType(),
-    }
+    }
     if kind == TEXT_LIST:
         return isinstance(dtype, T.StringType) or (isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StringType))
     return isinstance(dtype, T.StringType) or dtype == staged.get(kind)
