@@ -8,9 +8,10 @@ O(log^2 n) rounds.  Each round's edges are written as a Parquet table under
 the session's shared checkpoint folder and read back, which cuts the
 lineage (a lost executor recomputes only the current round) without
 computing the round twice, as an RDD checkpoint of an uncached plan would.
-Two folders are used in turn, so the disk holds at most two rounds.  No step gathers a component, a node's neighbours
-or any pairs of them in one place: a high-degree node is reduced by map-side
-``min`` aggregation, and its edges are joined, not collected.
+Two folders are used in turn, so the disk holds at most two rounds.  No step
+gathers a component, a node's neighbours or any pairs of them in one place: a
+high-degree node is reduced by map-side ``min`` aggregation, and its edges are
+joined in a way that adaptive execution can split (see ``join_per_key``).
 """
 
 from __future__ import annotations
@@ -24,6 +25,19 @@ from loanmart.functions.text import normalize_name
 from loanmart.sources.tables import work_dir
 
 
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """Join ``per_key``, an aggregate with one row per ``key``, to ``rows``.
+
+    Adaptive execution splits a key that holds a large share of the rows only
+    where both sides of the join come straight from a shuffle.  An aggregate
+    by the join key does not, as it is already partitioned; under a computed
+    copy of the key it is shuffled once more, which costs one row per key.
+    """
+    others = [c for c in per_key.columns if c != key]
+    copy = per_key.select(F.greatest(key, key).alias("_key"), *others)
+    return rows.join(copy, F.col(key) == F.col("_key")).drop("_key")
+
+
 def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Undirected edges as distinct (a, b) with a < b; self-loops dropped."""
     return (
@@ -47,7 +61,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """
     both = _both_ways(edges)
     smallest = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    moved = both.where(F.col("v") > F.col("u")).join(smallest, "u")
+    moved = join_per_key(both.where(F.col("v") > F.col("u")), smallest, "u")
     return moved.where(F.col("v") != F.col("m")).select(F.least("v", "m").alias("a"), F.greatest("v", "m").alias("b"))
 
 
@@ -55,7 +69,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Connect every node and its smaller neighbours to the smallest of them."""
     smaller = edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     smallest = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    moved = smaller.join(smallest, "u").select(F.col("v").alias("x"), F.col("m").alias("y")).unionByName(
+    moved = join_per_key(smaller, smallest, "u").select(F.col("v").alias("x"), F.col("m").alias("y")).unionByName(
         smallest.select(F.col("u").alias("x"), F.col("m").alias("y"))
     )
     return _canonical(moved, "x", "y")
@@ -101,7 +115,7 @@ def _components_with_counts(nodes: DataFrame, edges: DataFrame, kinds: dict[str,
     counts = labelled.groupBy("component").agg(
         *[F.count_if(F.startswith(F.col("node"), F.lit(prefix))).alias(name) for name, prefix in kinds.items()]
     )
-    return labelled.join(counts, "component")
+    return join_per_key(labelled, counts, "component")
 
 
 def entity_signer_components(signers: DataFrame) -> DataFrame:

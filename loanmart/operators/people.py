@@ -45,21 +45,34 @@ def signers_per_mortgage(mortgages: DataFrame, signers: DataFrame) -> DataFrame:
 
 
 def notary_activity(signers: DataFrame, mortgages: DataFrame) -> DataFrame:
-    """Signings, mortgages, states and out-of-state mortgages per notary (NULL notary is a group)."""
+    """Signings, mortgages, states and out-of-state mortgages per notary (NULL notary is a group).
+
+    Signings are counted apart from mortgages, and mortgages are reduced to one
+    row per notary first, so no row is multiplied for several distinct counts.
+    """
     states = mortgages.select("mortgage_id", F.col("county_state_code").alias("_state")).distinct()
-    rows = signers.select("notary_id", "signer_record_id", "mortgage_id", "notary_state_code").join(
-        states, "mortgage_id", "left"
+    away = F.coalesce(F.col("_state") != F.col("notary_state_code"), F.lit(False))
+    per_mortgage = (
+        signers.select("notary_id", "mortgage_id", "notary_state_code")
+        .join(states, "mortgage_id", "left")
+        .groupBy("notary_id", "mortgage_id", "_state")
+        .agg(F.bool_or(away).alias("_away"))
+        .groupBy("notary_id", "mortgage_id")
+        .agg(F.bool_or("_away").alias("_away"), F.collect_set("_state").alias("_states"))
     )
-    out_of_state = F.when(
-        F.col("_state").isNotNull() & F.col("notary_state_code").isNotNull() & (F.col("_state") != F.col("notary_state_code")),
-        F.col("mortgage_id"),
+    mortgage_counts = per_mortgage.groupBy("notary_id").agg(
+        F.count("mortgage_id").alias("num_mortgages"),
+        F.count_if(F.col("_away") & F.col("mortgage_id").isNotNull()).alias("out_of_state"),
     )
-    return rows.groupBy("notary_id").agg(
-        F.count_distinct("signer_record_id").alias("num_signings"),
-        F.count_distinct("mortgage_id").alias("num_mortgages"),
-        F.count_distinct("_state").alias("num_states"),
-        F.count_distinct(out_of_state).alias("out_of_state"),
+    state_counts = per_mortgage.select("notary_id", F.explode_outer("_states").alias("_state")).groupBy("notary_id").agg(
+        F.count_distinct("_state").alias("num_states")
     )
+    signings = signers.groupBy("notary_id").agg(F.count_distinct("signer_record_id").alias("num_signings"))
+    joined = signings
+    for counts in (mortgage_counts, state_counts):
+        counts = counts.withColumnRenamed("notary_id", "_notary")
+        joined = joined.join(counts, F.col("notary_id").eqNullSafe(F.col("_notary"))).drop("_notary")
+    return joined.select("notary_id", "num_signings", "num_mortgages", "num_states", "out_of_state")
 
 
 def top_represented_entities(entities: DataFrame, n: int = 100) -> DataFrame:
@@ -67,13 +80,17 @@ def top_represented_entities(entities: DataFrame, n: int = 100) -> DataFrame:
 
     The global order is taken with ``orderBy(...).limit(n)``, which Spark runs
     as a per-partition top-n followed by a merge of n rows per partition;
-    ranks are numbered on those n rows only.
+    ranks are numbered on those n rows only, and signers are counted for
+    those n entities only.
     """
-    per_entity = entities.groupBy(normalize_name(F.col("signing_on_behalf_of_entity")).alias("entity")).agg(
-        F.count_distinct("mortgage_id").alias("num_mortgages"),
-        F.count_distinct("signer_record_id").alias("num_signers"),
+    named = entities.withColumn("entity", normalize_name(F.col("signing_on_behalf_of_entity")))
+    per_entity = named.groupBy("entity").agg(F.count_distinct("mortgage_id").alias("num_mortgages"))
+    best = per_entity.orderBy(F.col("num_mortgages").desc(), F.col("entity").asc()).limit(n).withColumnRenamed("entity", "_entity")
+    top = (
+        named.join(best, F.col("entity").eqNullSafe(F.col("_entity")))
+        .groupBy("entity", "num_mortgages")
+        .agg(F.count_distinct("signer_record_id").alias("num_signers"))
     )
-    top = per_entity.orderBy(F.col("num_mortgages").desc(), F.col("entity").asc()).limit(n)
     rank = F.row_number().over(Window.orderBy(F.col("num_mortgages").desc(), F.col("entity").asc()))
     return top.select(rank.cast("int").alias("rank"), "entity", "num_mortgages", "num_signers")
 

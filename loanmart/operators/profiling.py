@@ -30,8 +30,8 @@ def raw_duplicate_summary(table: str, raw: DataFrame, id_column: str = "id") ->
     )
     has_id = F.col(id_column).isNotNull()
     return ids.agg(
-        F.sum("_rows").cast("bigint").alias("total_rows"),
-        F.sum("_variants").cast("bigint").alias("distinct_rows"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
+        F.coalesce(F.sum("_variants"), F.lit(0)).cast("bigint").alias("distinct_rows"),
         F.coalesce(F.sum(F.when(~has_id, F.col("_rows"))), F.lit(0)).cast("bigint").alias("null_ids"),
         F.count_if(has_id).cast("bigint").alias("distinct_ids"),
         F.count_if(has_id & (F.col("_rows") > 1)).cast("bigint").alias("repeated_ids"),
@@ -40,8 +40,17 @@ def raw_duplicate_summary(table: str, raw: DataFrame, id_column: str = "id") ->
 
 
 def repeated_mortgage_ids(mortgages: DataFrame) -> DataFrame:
-    """Staged mortgage ids delivered more than once, and how their copies differ."""
-    rows = mortgages.groupBy(*mortgages.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    """Staged mortgage ids delivered more than once, and how their copies differ.
+
+    Copies are compared by a digest of the whole row, so the shuffle carries
+    four short columns instead of the table.
+    """
+    digest = F.md5(F.to_json(F.struct(*mortgages.columns)))
+    rows = (
+        mortgages.select("mortgage_id", "is_correction", "mortgage_amount", digest.alias("_digest"))
+        .groupBy("mortgage_id", "is_correction", "mortgage_amount", "_digest")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
     return (
         rows.groupBy("mortgage_id")
         .agg(

@@ -2,7 +2,8 @@
 
 Order of work, as the daily schedule runs it:
 
-1. Publish the five staged sources as views (they are cheap, lazy plans).
+1. Write the five staged sources, the enriched loans and the quarantine of
+   rejected rows, each parsed once; an unrecognised flag stops the run here.
 2. Overwrite the calendar, lender and property dimensions in full.
 3. Refresh the months of the fact whose loans changed (all on the first run).
 4. Run the 38 quality checks over what was published, write the report next
@@ -20,11 +21,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanmart.operators import dimensions, incremental, quality
-from loanmart.plans.inputs import DEFAULT_AS_OF, Inputs
-from loanmart.sources.tables import overwrite_table, publish_view, work_dir
+from loanmart.operators import activity, dimensions, incremental, quality
+from loanmart.plans.inputs import DEFAULT_AS_OF, STORED, Inputs
+from loanmart.sources.tables import overwrite_table, publish_stored, publish_view
 
 PUBLISHED = ("calendar_dimension", "lender_dimension", "property_dimension", "monthly_activity")
+STAGED = tuple(STORED.values())
 
 
 def run_daily_build(
@@ -33,61 +35,44 @@ def run_daily_build(
     target_root: str,
     as_of: str = DEFAULT_AS_OF,
     fail_on_error: bool = True,
-    keep_inputs: bool = False,
     months: Iterable[str] = (),
     full_refresh: bool = False,
+    database: str | None = None,
 ) -> DataFrame:
     """Run the daily job into ``target_root``; return (table_name, row_count) of what it published.
 
     Raises ``quality.QualityGateError`` after publishing when an error check
     fails and ``fail_on_error`` is set; the report is written either way.
-    ``keep_inputs`` keeps the parsed staging results for the run's dozen
-    consumers; it pays off when parsing costs more than caching, i.e. on
-    large deliveries, and costs time on small ones.  The fact is refreshed for
-    the months whose loans changed, plus ``months``; ``full_refresh`` rebuilds all.
+    The fact is refreshed for the months whose loans changed, plus ``months``;
+    ``full_refresh`` rebuilds all.  Every table gets its name as a view of the
+    session; with ``database`` it gets a lasting one in that database.
     """
     i = Inputs(spark, data_dir)
-    kept = i.keep() if keep_inputs else []
-    try:
-        return _build(spark, i, target_root, as_of, fail_on_error, months, full_refresh)
-    finally:
-        for df in kept:
-            df.unpersist()
+    paths = {name: os.path.join(target_root, name) for name in (*STAGED, *PUBLISHED, "staging_rejects", "quality_report")}
+    i.store(target_root)
+    overwrite_table(i.rejects, paths["staging_rejects"])
 
-
-def _build(
-    spark: SparkSession, i: Inputs, target_root: str, as_of: str, fail_on_error: bool, months: Iterable[str], full_refresh: bool
-) -> DataFrame:
-    for name, df in (
-        ("stage_mortgages", i.mortgages),
-        ("stage_addresses", i.addresses),
-        ("stage_lenders", i.lenders),
-        ("stage_persons", i.persons),
-        ("stage_signers", i.signers),
-    ):
-        publish_view(df, name)
-
-    paths = {name: os.path.join(target_root, name) for name in PUBLISHED}
     overwrite_table(dimensions.calendar_dimension(spark, as_of=as_of), paths["calendar_dimension"])
     overwrite_table(dimensions.lender_dimension(i.lenders), paths["lender_dimension"])
     overwrite_table(dimensions.property_dimension(i.addresses), paths["property_dimension"])
-    enriched = work_dir(spark, "loans")
-    i.loans.write.parquet(enriched)
-    incremental.refresh_fact(spark, spark.read.parquet(enriched), paths["monthly_activity"], months, full_refresh)
+    incremental.refresh_fact(spark, activity.fact_loans(i.enriched), paths["monthly_activity"], months, full_refresh)
 
     published = {name: spark.read.parquet(paths[name]) for name in PUBLISHED[:3]}
-    fact = incremental.read_fact(spark, paths["monthly_activity"])
+    published["monthly_activity"] = incremental.read_fact(spark, paths["monthly_activity"])
     tables = quality.Tables(
         addresses=i.addresses, lenders=i.lenders, mortgages=i.mortgages, persons=i.persons, signers=i.signers,
-        enriched=i.enriched, calendar=published["calendar_dimension"], fact=fact, property_links=i.property_links,
+        enriched=i.enriched, calendar=published["calendar_dimension"], fact=published["monthly_activity"],
+        property_links=i.property_links,
     )
-    report_path = os.path.join(target_root, "quality_report")
-    overwrite_table(quality.quality_report(spark, tables).coalesce(1), report_path)
+    overwrite_table(quality.quality_report(spark, tables).coalesce(1), paths["quality_report"])
+    for name, path in paths.items():
+        publish_view(published[name] if name in published else spark.read.parquet(path), name)
+        if database:
+            publish_stored(spark, path, f"{database}.{name}")
     counts = None
     for name in PUBLISHED:
-        df = fact if name == "monthly_activity" else published[name]
-        part = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        part = published[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         counts = part if counts is None else counts.unionByName(part)
     if fail_on_error:
-        quality.enforce(spark.read.parquet(report_path))
+        quality.enforce(spark.read.parquet(paths["quality_report"]))
     return counts

@@ -3,7 +3,7 @@
 ``Inputs`` builds each DataFrame once per object and hands out the same plan
 to every consumer, so a job that needs staged mortgages twice shares one
 logical plan (and Spark reuses the exchange when both appear in one query).
-Nothing here triggers an action.
+Only ``store`` triggers an action.
 """
 
 from __future__ import annotations
@@ -14,10 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanmart.operators import activity, dimensions, enrichment, quality, staging
 from loanmart.sources.readers import read_source
+from loanmart.sources.tables import overwrite_table
 
 # Calendar horizon used by the daily run and the jobs that join the calendar.
 DEFAULT_AS_OF = "2026-12-31"
 
+# Models that ``Inputs.store`` writes, each after those it is made from, and their table names.
+STORED = {
+    "mortgages": "stage_mortgages", "addresses": "stage_addresses", "lenders": "stage_lenders",
+    "persons": "stage_persons", "signers": "stage_signers", "enriched": "enriched_mortgages",
+}
+
 
 class Inputs:
     """Raw tables under ``data_dir`` and the models derived from them."""
@@ -74,19 +81,25 @@ class Inputs:
     def represented_entities(self) -> DataFrame:
         return enrichment.signer_represented_entities(self.signers)
 
+    @cached_property
+    def rejects(self) -> DataFrame:
+        """Raw rows that staging drops, with the first rule each broke."""
+        raws = [self.raw(t) for t in ("mortgages", "addresses", "lenders", "persons", "signers")]
+        return staging.staging_rejects(*raws, self.mortgages)
+
     def calendar(self, as_of: str = DEFAULT_AS_OF, ordered: bool = True) -> DataFrame:
         return dimensions.calendar_dimension(self.spark, as_of=as_of, ordered=ordered)
 
-    def keep(self) -> list[DataFrame]:
-        """Keep the parsed staging and enrichment results for jobs that read them many times.
+    def store(self, root: str) -> None:
+        """Write the staged sources and the enriched loans under ``root`` and read those from now on.
 
-        Staged mortgages and signers feed a dozen checks and models; keeping
-        them (in memory, spilling to disk) parses the raw text once.  A lost
-        executor only recomputes its share from the plan.  Returns the kept
-        frames so the caller can release them.
+        For jobs that read them many times: the raw text is parsed once.  All
+        columns are written, so an unrecognised flag stops the run here.
         """
-        kept = [self.mortgages.persist(), self.addresses.persist(), self.signers.persist(), self.enriched.persist()]
-        return kept
+        for name in STORED:
+            path = f"{root.rstrip('/')}/{STORED[name]}"
+            overwrite_table(getattr(self, name), path)
+            setattr(self, name, self.spark.read.parquet(path))
 
     def quality_tables(self, as_of: str = DEFAULT_AS_OF) -> quality.Tables:
         return quality.Tables(

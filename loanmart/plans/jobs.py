@@ -25,38 +25,44 @@ from loanmart.operators import (
     quality,
     reports,
     sketches,
-    staging,
 )
 from loanmart.plans import daily
 from loanmart.plans.inputs import DEFAULT_AS_OF, Inputs
 from loanmart.sources.readers import source_path
 from loanmart.sources.schemas import SOURCE_TABLES
-from loanmart.sources.tables import overwrite_table, work_dir
+from loanmart.sources.tables import overwrite_table, publish_view, work_dir
+
+
+def _published(df: DataFrame, name: str) -> DataFrame:
+    """Write a table in full and publish the stored rows under its name in the session."""
+    path = work_dir(df.sparkSession, name)
+    overwrite_table(df, path)
+    return publish_view(df.sparkSession.read.parquet(path), name)
 
 
 def stage_mortgages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged mortgages: parsed dates, amounts and flags; loans with id, date and lender."""
-    return Inputs(spark, data_dir).mortgages
+    return publish_view(Inputs(spark, data_dir).mortgages, "stage_mortgages")
 
 
 def stage_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged addresses: renamed, ZIP trimmed, plausible ZIP length."""
-    return Inputs(spark, data_dir).addresses
+    return publish_view(Inputs(spark, data_dir).addresses, "stage_addresses")
 
 
 def stage_lenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged lenders: renamed, address trimmed, rows without id dropped."""
-    return Inputs(spark, data_dir).lenders
+    return publish_view(Inputs(spark, data_dir).lenders, "stage_lenders")
 
 
 def stage_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged persons: renamed name and company fields, rows without id dropped."""
-    return Inputs(spark, data_dir).persons
+    return publish_view(Inputs(spark, data_dir).persons, "stage_persons")
 
 
 def stage_signers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged signers whose mortgage survived mortgage staging."""
-    return Inputs(spark, data_dir).signers
+    return publish_view(Inputs(spark, data_dir).signers, "stage_signers")
 
 
 def enrich_mortgages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,25 +87,24 @@ def signer_represented_entities(spark: SparkSession, data_dir: str) -> DataFrame
 
 def lender_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current-state lender dimension with unknown types labelled."""
-    return dimensions.lender_dimension(Inputs(spark, data_dir).lenders)
+    return _published(dimensions.lender_dimension(Inputs(spark, data_dir).lenders), "lender_dimension")
 
 
 def property_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged address as a property."""
-    return dimensions.property_dimension(Inputs(spark, data_dir).addresses)
+    return _published(dimensions.property_dimension(Inputs(spark, data_dir).addresses), "property_dimension")
 
 
 def monthly_activity_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly lending-activity fact built from all loans."""
-    return Inputs(spark, data_dir).fact
+    path = work_dir(spark, "monthly_activity")
+    overwrite_table(Inputs(spark, data_dir).fact.repartition("recording_month"), path, partition_by="recording_month")
+    return publish_view(incremental.read_fact(spark, path), "monthly_activity")
 
 
 def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row staging drops, with the first rule it broke."""
-    i = Inputs(spark, data_dir)
-    return staging.staging_rejects(
-        i.raw("mortgages"), i.raw("addresses"), i.raw("lenders"), i.raw("persons"), i.raw("signers"), i.mortgages
-    )
+    return _published(Inputs(spark, data_dir).rejects, "staging_rejects")
 
 
 # ---------------------------------------------------------------- data quality
@@ -137,9 +142,9 @@ def duplicate_property_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 38 checks with failures, severity and status, written as a report table."""
-    path = work_dir(spark, "quality-report")
-    overwrite_table(quality.quality_report(spark, Inputs(spark, data_dir).quality_tables()), path)
-    return spark.read.parquet(path)
+    i = Inputs(spark, data_dir)
+    i.store(work_dir(spark, "quality-inputs"))
+    return _published(quality.quality_report(spark, i.quality_tables()), "quality_report")
 
 
 # ---------------------------------------------------------------- profiling

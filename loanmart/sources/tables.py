@@ -1,6 +1,7 @@
 """Publishing and storing tables.
 
-* ``publish_view`` exposes a model to SQL users without storing it.
+* ``publish_view`` exposes a model to the session's SQL users without storing it.
+* ``publish_stored`` gives a stored table a lasting name in the catalogue.
 * ``overwrite_table`` replaces a published table in full.
 * ``replace_partitions`` rewrites only some partitions of a partitioned
   Parquet table.  Spark's dynamic partition overwrite stages every task's
@@ -70,6 +71,11 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def publish_stored(spark: SparkSession, path: str, name: str) -> None:
+    """Name the table stored at ``path`` in the catalogue, as a view that outlives the session."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:

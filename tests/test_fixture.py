@@ -164,6 +164,31 @@ def test_daily_build_is_repeatable(spark, folder, tmp_path):
     assert sorted(tuple(r) for r in incremental.read_fact(spark, f"{target}/monthly_activity").collect()) == fact_before
 
 
+def test_published_tables_are_read_by_name(spark, folder, tmp_path):
+    from loanmart.plans import daily
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS marts")
+    names = [*daily.STAGED, *daily.PUBLISHED, "staging_rejects", "quality_report"]
+    try:
+        daily.run_daily_build(spark, folder, str(tmp_path / "marts"), as_of="2024-12-31", fail_on_error=False, database="marts")
+        for name in names:
+            assert spark.table(f"marts.{name}").count() == spark.table(name).count() > 0, name
+    finally:
+        spark.sql("DROP DATABASE marts CASCADE")
+    for job in ("stage_signers", "lender_dimension", "property_dimension", "monthly_activity_full_build", "staging_rejects"):
+        result = getattr(jobs, job)(spark, folder)
+        assert spark.table(job.removesuffix("_full_build")).count() == result.count()
+
+
+def test_unknown_flag_text_stops_the_daily_run(spark, tmp_path):
+    from loanmart.plans import daily
+
+    bad = dict(MORTGAGES[0], is_amendment="maybe")
+    folder = write_fixture(spark, str(tmp_path / "in"), dict(TABLES, mortgages=[bad]))
+    with pytest.raises(Exception, match="unrecognised flag text"):
+        daily.run_daily_build(spark, folder, str(tmp_path / "out"), fail_on_error=False)
+
+
 def test_unknown_flag_text_stops_staging(spark, tmp_path):
     bad = dict(MORTGAGES[0], is_amendment="maybe")
     folder = write_fixture(spark, str(tmp_path), dict(TABLES, mortgages=[bad]))

@@ -109,3 +109,27 @@ def test_entity_signer_components(spark, data_root, sample):
     want = {e[2:]: (expected[e][2:], *sizes[expected[e]]) for e in entities}
     got = {r.entity: (r.component_id, r.num_entities, r.num_signers) for r in jobs.entity_signer_components(spark, folder).collect()}
     assert got == want
+
+
+def test_edges_of_a_hub_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    before = {k: spark.conf.get(k) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        # Half of the rows belong to one node.
+        rows = spark.range(0, 200_000, 1, 8).select(
+            F.when(F.col("id") % 2 == 0, F.lit("hub")).otherwise(F.col("id").cast("string")).alias("u"), F.col("id").alias("v")
+        )
+        joined = graphs.join_per_key(rows, rows.groupBy("u").agg(F.min("v").alias("m")), "u")
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

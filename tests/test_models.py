@@ -93,6 +93,20 @@ def test_identity_resolution_merges_variants(spark):
     assert len({ident[("borrower", "m1#0")], ident[("borrower", "m3#0")], ident[("borrower", "m4#0")], ident[("person", "p2")]}) == 4
 
 
+def test_identity_resolution_keeps_similar_people_apart(spark):
+    # Made-up names that look alike but belong to different people.
+    names = ["DAN SMITH", "DON SMITH", "DIANE SMITH", "MARIO LEE", "MARY LI", "ANA PEÑA", "ANA POE"]
+    borrowers = spark.createDataFrame([(f"m{i}", n, 0) for i, n in enumerate(names)], "mortgage_id string, borrower_name string, borrower_index int")
+    signers = spark.createDataFrame([("s1", "PENA ANA")], "signer_record_id string, signer_full_name_normalized string")
+    persons = spark.createDataFrame(
+        [], "person_id string, person_first_name_normalized string, person_middle_name_normalized string, "
+        "person_last_name_normalized string, person_name_raw string",
+    )
+    rows = models.borrower_identity_resolution(borrowers, signers, persons).collect()
+    ident = {r.raw_name: r.identity_id for r in rows}
+    assert len(set(ident.values())) == len(names) and ident["PENA ANA"] == ident["ANA PEÑA"]
+
+
 def test_lender_dimension_fills_only_missing_types(spark, data_root):
     folder = sample_dir(data_root, "sf0.1")
     staged = {(r.lender_id, r.lender_name): r.lender_type for r in Inputs(spark, folder).lenders.collect()}

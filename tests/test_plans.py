@@ -8,13 +8,14 @@ import io
 import pytest
 
 from loanmart.plans import jobs
+from loanmart.plans.inputs import Inputs
 from tests.conftest import sample_dir
 
 # Jobs whose plans are checked; jobs that write tables or iterate are covered
 # by their own tests.
 PLANNED = [
-    "stage_mortgages", "stage_signers", "staging_rejects", "enrich_mortgages", "mortgage_borrowers",
-    "mortgage_property_links", "signer_represented_entities", "monthly_activity_full_build", "incremental_new_rows",
+    "stage_mortgages", "stage_signers", "enrich_mortgages", "mortgage_borrowers",
+    "mortgage_property_links", "signer_represented_entities", "incremental_new_rows",
     "null_key_violations", "duplicate_key_violations", "relationship_violations", "range_violations",
     "length_violations", "duplicate_property_links", "raw_duplicate_summary", "repeated_mortgage_ids",
     "report_market_trend", "report_geography", "report_loan_types", "activity_rollup_state_county",
@@ -38,16 +39,22 @@ def plan_text(df) -> str:
     return buf.getvalue()
 
 
-@pytest.mark.parametrize("name", PLANNED)
+@pytest.mark.parametrize("name", [*PLANNED, "fact", "rejects"])
 def test_no_cartesian_products_or_row_udfs(spark, data_root, name):
-    plan = plan_text(getattr(jobs, name)(spark, sample_dir(data_root, "sf0.001")))
+    folder = sample_dir(data_root, "sf0.001")
+    plan = plan_text(getattr(jobs, name)(spark, folder) if name in PLANNED else getattr(Inputs(spark, folder), name))
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan, f"{name} plans a {operator}"
 
 
 def test_fact_has_no_expand_and_prunes_the_scan(spark, data_root):
-    plan = plan_text(jobs.monthly_activity_full_build(spark, sample_dir(data_root, "sf0.001")))
+    plan = plan_text(Inputs(spark, sample_dir(data_root, "sf0.001")).fact)
     assert "Expand" not in plan
     mortgage_scan = next(block for block in plan.split("\n\n") if "mortgages.parquet" in block)
     assert "PushedFilters: [IsNotNull(id)" in mortgage_scan
     assert "document_id" not in mortgage_scan and "borrower_names" not in mortgage_scan
+
+
+@pytest.mark.parametrize("name", ["notary_activity", "lender_first_appearance", "top_represented_entities"])
+def test_distinct_counts_do_not_multiply_rows(spark, data_root, name):
+    assert "Expand" not in plan_text(getattr(jobs, name)(spark, sample_dir(data_root, "sf0.001")))
