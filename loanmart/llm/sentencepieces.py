@@ -62,6 +62,8 @@ class PieceEncoder(WordEncoder):
                 if len(parts) == 2 and "".join(parts) == piece and self._merged(piece, 1) == [piece]:
                     self.halves[piece] = (parts[0], parts[1])
             self.id_of = {x: k for x, k in self.id_of.items() if len(x) == 1 or x in self.halves}
+        # What a path may have read inside a piece: the transducer's states between positions.
+        self.begun = {x[:k] for x in self.id_of for k in range(1, len(x))}
         self.follows: dict[tuple[str, str], bool] = {}
         crossing = any(a != " " and b == " " for x in self.id_of for a, b in zip(x, x[1:]))
         self.word_end = None if crossing else r"([^ ])( )"
@@ -109,6 +111,8 @@ class PieceEncoder(WordEncoder):
 
     def shortest_path(self, word: str) -> list[int]:
         """Ids on the cheapest path that reads ``word``."""
+        if word in self.id_of:  # No path is shorter than one piece.
+            return [self.id_of[word]]
         # Per position: last piece -> (price, position and piece before it).
         reached: list[dict[str, tuple]] = [{} for _ in range(len(word) + 1)]
         reached[0][""] = (0, 0, "")
@@ -118,13 +122,17 @@ class PieceEncoder(WordEncoder):
                 price = 1
                 if piece not in self.id_of:
                     if stop > at + 1:
-                        continue
+                        if piece in self.begun:
+                            continue
+                        break
                     price = BYTES
                 there = reached[stop]
                 for last, (paid, _, _) in states.items():
                     if piece not in there or paid + price < there[piece][0]:
                         if not self.merges or not last or self.may_follow(last, piece):
                             there[piece] = (paid + price, at, last)
+                if piece not in self.begun:
+                    break
         at, piece = len(word), min(reached[-1], key=lambda x: reached[-1][x][0], default="")
         found: list[int] = []
         while at:
