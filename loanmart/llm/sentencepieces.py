@@ -10,6 +10,10 @@ For models trained by byte-pair merges a state also remembers the last piece,
 and two pieces may follow each other only if merging their characters would
 stop exactly there.  A sequence whose neighbours all pass is the one that the
 merges produce, so the path found equals the library's encoding.
+
+Merges also cut every beginning of a word in one way only, so a position needs
+to remember a single last piece.  That lets numpy compose and relax all words of
+a batch together, one character further at each step.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +37,10 @@ SPACE = "▁"
 CUT = "\x00"
 #: Price of a character written as bytes; every piece costs 1.
 BYTES = 1000
+#: Longer words are taken one by one: a batch takes as many steps as its longest word has characters.
+LONG_WORD = 500
+#: Stands for a character written as bytes, and for the beginning of a word, among piece ids.
+NO_PIECE = -1
 NORMAL, UNUSED, BYTE = 1, 5, 6
 
 
@@ -52,6 +61,7 @@ class PieceEncoder(WordEncoder):
         self.bytes = {int(x.piece[3:5], 16): k for k, x in enumerate(model.pieces) if x.type == BYTE}
         self.byte_of = {k: bytes([value]) for value, k in self.bytes.items()}
         self.id_of = {x: k for k, x in enumerate(self.pieces) if x}
+        number = dict(self.id_of)
         # Pieces in the order in which merges prefer them; characters come before all merges.
         self.score = {x: model.pieces[k].score for x, k in self.id_of.items()}
         self.longest = max(map(len, self.id_of))
@@ -65,12 +75,39 @@ class PieceEncoder(WordEncoder):
         # What a path may have read inside a piece: the transducer's states between positions.
         self.begun = {x[:k] for x in self.id_of for k in range(1, len(x))}
         self.follows: dict[tuple[str, str], bool] = {}
+        if self.merges:
+            self._compile(number)
         crossing = any(a != " " and b == " " for x in self.id_of for a, b in zip(x, x[1:]))
         self.word_end = None if crossing else r"([^ ])( )"
         mixed = any(a.isalpha() and b in ".,!?" for x in self.id_of for a, b in zip(x, x[1:]))
         self.sign_after = None if mixed or crossing else r"(\p{L})([.,!?])"
         self.forget()
 
+    def _compile(self, number: dict[str, int]) -> None:
+        """Lay the transducer and the merges out as arrays; ``number`` holds the id of every piece."""
+        size = len(self.pieces)
+        states = {x: k for k, x in enumerate(["", *sorted(self.begun | self.id_of.keys())])}
+        letters = sorted({x[-1] for x in states if x})
+        # Code 0 is any character that no piece holds.
+        self.code_of = np.zeros(0x110000, np.int32)
+        self.code_of[[ord(x) for x in letters]] = np.arange(1, len(letters) + 1)
+        self.codes = len(letters) + 1
+        arcs = [states[x[:-1]] * self.codes + int(self.code_of[ord(x[-1])]) for x in states if x]
+        self.arcs, self.arc_ends = pd.Index(arcs), np.arange(1, len(states))
+        self.written = np.array([self.id_of.get(x, NO_PIECE) for x in states], np.int64)
+        self.scores = np.zeros(size)
+        self.left_half, self.right_half = np.full(size, NO_PIECE), np.full(size, NO_PIECE)
+        for piece, k in number.items():
+            self.scores[k] = self.score[piece]
+            if piece in self.halves:
+                self.left_half[k], self.right_half[k] = (number[x] for x in self.halves[piece])
+        joined = {
+            number[x[:k]] * size + number[x[k:]]: self.score[x]
+            for x in number for k in range(1, len(x)) if x[:k] in number and x[k:] in number
+        }
+        self.joined, self.joined_scores = pd.Index(list(joined)), np.array([*joined.values(), -np.inf])
+        self.byte_ids = np.array([self.bytes[x] for x in range(256)])
+
     def _merged(self, text: str, until: int) -> list[str]:
         """Merge neighbours, the best-scored and leftmost first, until ``until`` parts are left."""
         parts = list(text)
@@ -109,6 +146,82 @@ class PieceEncoder(WordEncoder):
         self.follows[left, right] = allowed
         return allowed
 
+    def may_follow_each(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``may_follow`` for many pairs of piece ids; what is no piece may stand beside anything."""
+        allowed = np.ones(len(left), bool)
+        pair = np.flatnonzero((left != NO_PIECE) & (right != NO_PIECE))
+        a, b = left[pair], right[pair]
+        before, first = np.full(len(pair), -np.inf), np.ones(len(pair), bool)
+        while len(pair):
+            at = self.joined.get_indexer(a * len(self.pieces) + b)
+            score = self.joined_scores[at]
+            merged = (at >= 0) & ((score > before) | (first & (score == before)))
+            allowed[pair[merged]] = False
+            split_a, split_b = self.left_half[a] != NO_PIECE, self.left_half[b] != NO_PIECE
+            on = np.flatnonzero(~merged & (split_a | split_b))
+            pair, a, b, split_a, split_b = pair[on], a[on], b[on], split_a[on], split_b[on]
+            first = ~split_a | (split_b & (self.scores[b] <= self.scores[a]))
+            before = np.where(first, self.scores[b], self.scores[a])
+            a, b = np.where(first, a, self.right_half[a]), np.where(first, self.left_half[b], b)
+        return allowed
+
+    def _arcs_through(self, codes: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(start, stop, piece id) of every piece and every uncovered character in the joined words."""
+        start = np.flatnonzero(inside)
+        state, found = np.zeros(len(start), np.int64), []
+        for length in range(1, self.longest + 1):
+            arc = self.arcs.get_indexer(state * self.codes + codes[start + length - 1])
+            if length == 1:
+                single = np.where(arc >= 0, self.written[self.arc_ends[arc]], NO_PIECE)
+                bare = start[single == NO_PIECE]
+                found.append((bare, bare + 1, np.full(len(bare), NO_PIECE)))
+            start, state = start[arc >= 0], self.arc_ends[arc[arc >= 0]]
+            piece = self.written[state]
+            whole = piece != NO_PIECE
+            found.append((start[whole], start[whole] + length, piece[whole]))
+        start, stop, piece = (np.concatenate(x) for x in zip(*found))
+        return start, stop, piece
+
+    def shortest_paths(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids on the cheapest paths through all ``words``, and how many each word has."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        # Every word is followed by a sign of its own, which no piece may cross.
+        letters = np.frombuffer("\n".join([*words, ""]).encode("utf-32-le", "surrogatepass"), "<u4")
+        ends = np.cumsum(lengths + 1) - 1
+        inside = np.ones(len(letters), bool)
+        inside[ends] = False
+        codes = np.where(inside, self.code_of[letters], 0)
+        start, stop, piece = self._arcs_through(codes, inside)
+        depth = (np.arange(len(letters)) - np.repeat(ends - lengths, lengths + 1))[stop]
+        order = np.argsort(depth.astype(np.uint16), kind="stable")
+        start, stop, piece = start[order], stop[order], piece[order]
+        steps = np.cumsum(np.bincount(depth, minlength=1))
+        last, came_from, paid = np.full(len(letters), NO_PIECE), np.zeros(len(letters), np.int64), np.zeros(len(letters), np.int64)
+        for a, b in zip(steps, steps[1:]):
+            ways = a + np.flatnonzero(self.may_follow_each(last[start[a:b]], piece[a:b]))
+            price = paid[start[ways]] + np.where(piece[ways] == NO_PIECE, BYTES, 1)
+            # Of several ways to one place the cheapest is written last and stays.
+            dear_first = np.argsort(-price, kind="stable")
+            ways, price = ways[dear_first], price[dear_first]
+            last[stop[ways]], came_from[stop[ways]], paid[stop[ways]] = piece[ways], start[ways], price
+        on_path = np.zeros(len(letters), bool)
+        at, first = ends[lengths > 0], (ends - lengths)[lengths > 0]
+        while len(at):
+            on_path[at] = True
+            at = came_from[at]
+            at, first = at[at > first], first[at > first]
+        stops = np.flatnonzero(on_path)
+        return self._ids(last[stops], letters[stops - 1], np.searchsorted(stops, ends, "right"))
+
+    def _ids(self, pieces: np.ndarray, letters: np.ndarray, upto: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Put the bytes of uncovered ``letters`` in their places; ``upto`` says where each word's pieces end."""
+        bare = pieces == NO_PIECE
+        sizes = np.where(bare, 1 + (letters > 0x7F) + (letters > 0x7FF) + (letters > 0xFFFF), 1)
+        ids, as_bytes = np.repeat(pieces, sizes), np.repeat(bare, sizes)
+        text = letters[bare].tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass")
+        ids[as_bytes] = self.byte_ids[np.frombuffer(text, np.uint8)]
+        return ids.astype(self.kind), np.diff(np.concatenate([[0], np.cumsum(sizes)])[upto], prepend=0)
+
     def shortest_path(self, word: str) -> list[int]:
         """Ids on the cheapest path that reads ``word``."""
         if word in self.id_of:  # No path is shorter than one piece.
@@ -154,8 +267,17 @@ class PieceEncoder(WordEncoder):
         return pc.split_pattern(texts, CUT)
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        paths = [self.shortest_path(word) for word in words]
-        return np.array([x for path in paths for x in path], self.kind), np.array(list(map(len, paths)), np.int64)
+        alone = np.array([not self.merges or len(word) > LONG_WORD for word in words], bool)
+        paths = [np.array(self.shortest_path(words[k]), self.kind) for k in np.flatnonzero(alone)]
+        counts = np.zeros(len(words), np.int64)
+        counts[alone] = list(map(len, paths))
+        together = np.empty(0, self.kind)
+        if not alone.all():
+            together, counts[~alone] = self.shortest_paths([word for word in words if len(word) <= LONG_WORD])
+        from_alone = np.repeat(alone, counts)
+        ids = np.empty(len(from_alone), self.kind)
+        ids[~from_alone], ids[from_alone] = together, np.concatenate([np.empty(0, self.kind), *paths])
+        return ids, counts
 
     def encode_text(self, text: str) -> np.ndarray:
         return np.array(self.shortest_path(self.prefix + text.replace(SPACE, " ")) if text else [], self.kind)

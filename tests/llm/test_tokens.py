@@ -84,6 +84,8 @@ def test_sentencepieces_equal_the_library():
     rng = random.Random(4)
     parts = [*" ab.,\n\té日🙂x▁12!?-_", "  ", "   ", "the", "ing", "ation", "\x00", "²."]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 15))) for _ in range(3000)]
+    # Words longer than a batch takes together, between short ones.
+    texts += ["".join(rng.choice("abeiste日") for _ in range(length)) + " the end" for length in (499, 500, 501, 3000)]
     ids, ends = tool.encode(pa.array(texts))
     for text, a, b in zip(texts, ends, ends[1:]):
         assert ids[a:b].tolist() == library.encode(text)
