@@ -23,8 +23,10 @@ from loanmart.operators import (
     profiling,
     properties,
     quality,
+    recovery,
     reports,
     sketches,
+    star,
 )
 from loanmart.plans import daily
 from loanmart.plans.inputs import DEFAULT_AS_OF, Inputs
@@ -107,6 +109,16 @@ def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(Inputs(spark, data_dir).rejects, "staging_rejects")
 
 
+def loan_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loan-level star: writes its dimensions and loan-property pairs, returns one row per mortgage."""
+    i = Inputs(spark, data_dir)
+    _published(star.one_per_id(dimensions.lender_dimension(i.lenders), "lender_id"), "loan_lenders")
+    _published(star.one_per_id(dimensions.property_dimension(i.addresses), "property_id"), "loan_property_dimension")
+    _published(star.loan_properties(i.property_links), "loan_properties")
+    _published(i.calendar(), "loan_calendar")
+    return _published(star.loan_fact(i.mortgages, i.lenders, i.addresses), "loan_fact")
+
+
 # ---------------------------------------------------------------- data quality
 
 
@@ -147,6 +159,18 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(quality.quality_report(spark, i.quality_tables()), "quality_report")
 
 
+def lender_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw loans without a known lender and the lender their alias or name points to."""
+    i = Inputs(spark, data_dir)
+    return recovery.lender_recovery(i.raw("mortgages"), i.raw("lenders"))
+
+
+def property_address_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unresolved mortgaged properties and the address record their recorded text points to."""
+    i = Inputs(spark, data_dir)
+    return recovery.property_address_recovery(i.mortgages, i.raw("addresses"))
+
+
 # ---------------------------------------------------------------- profiling
 
 
@@ -379,6 +403,12 @@ def refinance_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return properties.refinance_intervals(i.property_links, i.mortgages)
 
 
+def lender_succession_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lenders keep, win and lose properties from one loan to the next."""
+    i = Inputs(spark, data_dir)
+    return properties.lender_succession_flows(properties.refinance_intervals(i.property_links, i.mortgages), i.mortgages)
+
+
 def open_liens_per_property(spark: SparkSession, data_dir: str) -> DataFrame:
     """Properties with two or more mortgages open on 2026-12-31."""
     i = Inputs(spark, data_dir)
