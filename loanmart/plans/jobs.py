@@ -19,6 +19,7 @@ from loanmart.operators import (
     lenders,
     markets,
     models,
+    payoff,
     people,
     profiling,
     properties,
@@ -514,6 +515,11 @@ def monthly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.monthly_volume_forecast(Inputs(spark, data_dir).loans, as_of=DEFAULT_AS_OF)
 
 
+def payoff_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every open loan is to be paid off, seen from 2026-12-31."""
+    return payoff.payoff_likelihood(Inputs(spark, data_dir).mortgages, as_of=DEFAULT_AS_OF)
+
+
 def mortgage_amount_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomaly scores of every loan against its place, lender, term and flags."""
     return models.mortgage_amount_anomaly(Inputs(spark, data_dir).loans)
