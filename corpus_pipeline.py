@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loanmart.llm.batches import stored
 from loanmart.llm.jaccard import similar_documents
 from loanmart.llm.language import UNKNOWN, fit_languages, identify_languages
-from loanmart.llm.packing import checked_pieces, pack
+from loanmart.llm.packing import pack
 from loanmart.llm.toxicity import TOXIC, fit_toxicity, score_toxicity
 from loanmart.llm.wordpieces import word_tokenizer
 
@@ -41,8 +41,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the remaining documents into training windows; one row per piece."""
-    return checked_pieces(pack(docs, word_tokenizer()))
+    """Pack the remaining documents into training windows; one row per piece, with its token ids."""
+    return pack(docs, word_tokenizer())
 
 
 STAGES = [
