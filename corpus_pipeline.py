@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart.llm.batches import stored
-from loanmart.llm.jaccard import similar_documents
+from loanmart.llm.jaccard import without_near_copies
 from loanmart.llm.language import UNKNOWN, fit_languages, identify_languages
 from loanmart.llm.packing import pack
 from loanmart.llm.toxicity import TOXIC, fit_toxicity, score_toxicity
@@ -36,8 +36,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of copies and near copies."""
-    dropped = similar_documents(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return without_near_copies(docs)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

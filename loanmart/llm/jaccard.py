@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart.llm.batches import partner_pairs, portions, smallest_linked, spread_groups, stored, whole_groups
@@ -136,13 +136,13 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     return counts
 
 
-def _texts(docs: DataFrame) -> DataFrame:
+def _texts(docs: DataFrame, row: Column) -> DataFrame:
     text = F.col("text").cast("string")
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    return docs.select(row.alias("row"), F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
 
 
-def _fingerprints(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, node, n_words, bytes, bands): ``node`` is a hash of the text's words in order."""
+def _fingerprints(texts: DataFrame) -> DataFrame:
+    """(row, doc_id, text_hash, node, n_words, bytes, bands): ``node`` is a hash of the text's words in order."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
@@ -163,6 +163,7 @@ def _fingerprints(docs: DataFrame) -> DataFrame:
             keys = keys.view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
+                    batch.column("row"),
                     batch.column("doc_id"),
                     batch.column("text_hash"),
                     pa.array(node),
@@ -170,10 +171,10 @@ def _fingerprints(docs: DataFrame) -> DataFrame:
                     pa.array([low[k].tobytes() if has else None for k, has in zip(at, full)], pa.binary()),
                     pa.array([keys[k] if has else None for k, has in zip(at, full)], pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "text_hash", "node", "n_words", "bytes", "bands"],
+                names=["row", "doc_id", "text_hash", "node", "n_words", "bytes", "bands"],
             )
 
-    return _texts(docs).mapInArrow(compute, "doc_id long, text_hash long, node long, n_words long, bytes binary, bands array<long>")
+    return texts.mapInArrow(compute, "row long, doc_id long, text_hash long, node long, n_words long, bytes binary, bands array<long>")
 
 
 def _clusters(classes: DataFrame) -> DataFrame:
@@ -240,7 +241,7 @@ def _verified(members: DataFrame) -> DataFrame:
     return dealt.sortWithinPartitions("unit", "side").mapInArrow(verify, "node long, root long, links long")
 
 
-def _with_shingles(docs: DataFrame, members: DataFrame) -> DataFrame:
+def _with_shingles(texts: DataFrame, members: DataFrame) -> DataFrame:
     """Add each class's distinct shingles, read from the text of its first document."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,50 +251,69 @@ def _with_shingles(docs: DataFrame, members: DataFrame) -> DataFrame:
             kept = [name for name in batch.schema.names if name != "text"]
             yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(sets, pa.binary())], names=[*kept, "shingles"])
 
-    joined = _texts(docs).join(members, ["doc_id", "text_hash"]).drop("doc_id", "text_hash").dropDuplicates(["node"])
+    joined = texts.drop("row").join(members, ["doc_id", "text_hash"]).drop("doc_id", "text_hash").dropDuplicates(["node"])
     joined = joined.select("component", "node", "copies", "bytes", "text")
     return joined.mapInArrow(compute, "component long, node long, copies long, bytes binary, shingles binary")
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """(doc_id, class_id, n_links, kept) for every row of ``docs``.
-
-    Two documents are linked when their sets of five-word shingles have a
-    Jaccard similarity of at least 0.8.  ``class_id`` is the smallest doc_id that
-    links reach, ``n_links`` the number of other rows linked directly, and
-    ``kept`` marks one row of each class.  A text without words (null, empty,
-    signs only) links with nothing.  Repeated rows are copies of each other; of
-    several rows with the smallest doc_id all are kept.
-    """
-    rows = stored(_fingerprints(docs), "fingerprints")
+def _compared(texts: DataFrame) -> DataFrame:
+    """(row, doc_id, class_id, n_links, kept) for every row of ``texts``; see ``similar_documents``."""
+    rows = stored(_fingerprints(texts), "fingerprints")
     classes = stored(
         rows.where("n_words > 0")
         .groupBy("node")
-        .agg(F.min(F.struct("doc_id", "text_hash")).alias("head"), F.count(F.lit(1)).alias("copies"), F.first("bytes").alias("bytes"), F.first("bands").alias("bands"))
-        .select("node", "head.doc_id", "head.text_hash", "copies", "bytes", "bands"),
+        .agg(F.min(F.struct("doc_id", "row", "text_hash")).alias("head"), F.count(F.lit(1)).alias("copies"), F.first("bytes").alias("bytes"), F.first("bands").alias("bands"))
+        .select("node", "head.*", "copies", "bytes", "bands"),
         "classes",
     )
-    members = _clusters(classes).join(classes.drop("bands"), "node")
-    checked = stored(_verified(_with_shingles(docs, members)), "links")
+    members = _clusters(classes).join(classes.drop("row", "bands"), "node")
+    checked = stored(_verified(_with_shingles(texts, members)), "links")
     reached = connected_components(checked.where("root != node").select(F.col("root").alias("src"), F.col("node").alias("dst")))
     links = checked.groupBy("node").agg(F.sum("links").alias("links"))
     grouped = (
-        classes.select("node", "doc_id", "copies")
+        classes.select("node", "doc_id", "row", "copies")
         .join(reached, "node", "left")
         .join(links, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    heads = grouped.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    found = grouped.join(heads, "component").select("node", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
-    worded = rows.select("doc_id", F.when(F.col("n_words") > 0, F.col("node")).alias("node"))
+    heads = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    found = grouped.join(heads, "component").select(
+        "node",
+        F.col("first.doc_id").alias("class_id"),
+        F.col("first.row").alias("first_row"),
+        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"),
+    )
+    worded = rows.select("row", "doc_id", F.when(F.col("n_words") > 0, F.col("node")).alias("node"))
     return worded.join(found, "node", "left").select(
+        "row",
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
-        (F.coalesce("class_id", "doc_id") == F.col("doc_id")).alias("kept"),
+        F.coalesce(F.col("first_row") == F.col("row"), F.lit(True)).alias("kept"),
     )
 
 
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """(doc_id, class_id, n_links, kept) for every row of ``docs``.
+
+    Two documents are linked when their sets of five-word shingles have a
+    Jaccard similarity of at least 0.8.  ``class_id`` is the smallest doc_id that
+    links reach, ``n_links`` the number of other rows linked directly, and
+    ``kept`` marks one row of each class, one with the smallest doc_id.  A text
+    without words (null, empty, signs only) links with nothing.  Repeated rows
+    are copies of each other.
+    """
+    return _compared(_texts(docs, F.monotonically_increasing_id())).drop("row")
+
+
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``similar_documents`` keeps, whatever doc_ids they share with others."""
+    # Numbers given while a table is read can differ from one reading to the next, so they are stored with it.
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    dropped = _compared(_texts(numbered.select("row", "doc.doc_id", "doc.text"), F.col("row"))).where(~F.col("kept")).select("row")
+    return numbered.join(dropped, "row", "left_anti").select("doc.*")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the whole ``documents`` table with itself on Jaccard similarity of five-word shingles."""
     return similar_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -18,3 +18,20 @@ def test_packed_windows_hold_the_token_ids(spark):
     tool = encoder(word_tokenizer()).tokenizer
     for doc, text in texts.items():
         assert found[doc] == [*tool.encode(text or "", add_special_tokens=False).ids, DOCUMENT_END]
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    text = " ".join(f"w{k}" for k in range(100))
+    other = " ".join(f"v{k}" for k in range(100))
+    rows = [
+        (1, text, "first"),
+        (1, text, "delivered twice"),
+        (2, text + " more", "near copy"),
+        (2, other, "unique text under the id of a near copy"),
+        (3, None, "no words"),
+        (3, None, "no words"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string").coalesce(1)
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted(r.row for r in found.collect()) == sorted(rows[k][2] for k in (0, 3, 4, 5))
