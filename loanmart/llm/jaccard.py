@@ -251,19 +251,22 @@ def _with_shingles(texts: DataFrame, members: DataFrame) -> DataFrame:
             kept = [name for name in batch.schema.names if name != "text"]
             yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(sets, pa.binary())], names=[*kept, "shingles"])
 
-    joined = texts.drop("row").join(members, ["doc_id", "text_hash"]).drop("doc_id", "text_hash").dropDuplicates(["node"])
-    joined = joined.select("component", "node", "copies", "bytes", "text")
+    heads = members.withColumnsRenamed({"doc_id": "head_id", "text_hash": "head_hash"})
+    same = F.col("doc_id").eqNullSafe(F.col("head_id")) & (F.col("text_hash") == F.col("head_hash"))
+    joined = texts.join(heads, same).select("component", "node", "copies", "bytes", "text").dropDuplicates(["node"])
     return joined.mapInArrow(compute, "component long, node long, copies long, bytes binary, shingles binary")
 
 
 def _compared(texts: DataFrame) -> DataFrame:
     """(row, doc_id, class_id, n_links, kept) for every row of ``texts``; see ``similar_documents``."""
     rows = stored(_fingerprints(texts), "fingerprints")
+    # Nulls sort first; a row without a doc_id leads only where no row has one.
+    unnamed = F.col("doc_id").isNull().alias("unnamed")
     classes = stored(
         rows.where("n_words > 0")
         .groupBy("node")
-        .agg(F.min(F.struct("doc_id", "row", "text_hash")).alias("head"), F.count(F.lit(1)).alias("copies"), F.first("bytes").alias("bytes"), F.first("bands").alias("bands"))
-        .select("node", "head.*", "copies", "bytes", "bands"),
+        .agg(F.min(F.struct(unnamed, "doc_id", "row", "text_hash")).alias("head"), F.count(F.lit(1)).alias("copies"), F.first("bytes").alias("bytes"), F.first("bands").alias("bands"))
+        .select("node", "head.doc_id", "head.row", "head.text_hash", "copies", "bytes", "bands"),
         "classes",
     )
     members = _clusters(classes).join(classes.drop("row", "bands"), "node")
@@ -276,7 +279,7 @@ def _compared(texts: DataFrame) -> DataFrame:
         .join(links, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    heads = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    heads = grouped.groupBy("component").agg(F.min(F.struct(unnamed, "doc_id", "row")).alias("first"))
     found = grouped.join(heads, "component").select(
         "node",
         F.col("first.doc_id").alias("class_id"),
@@ -301,7 +304,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     links reach, ``n_links`` the number of other rows linked directly, and
     ``kept`` marks one row of each class, one with the smallest doc_id.  A text
     without words (null, empty, signs only) links with nothing.  Repeated rows
-    are copies of each other.
+    are copies of each other.  Rows without a doc_id are compared like all
+    others; ``class_id`` is null only where no row of the class has one.
     """
     return _compared(_texts(docs, F.monotonically_increasing_id())).drop("row")
 

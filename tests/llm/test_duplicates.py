@@ -55,6 +55,15 @@ def test_similar_documents_equal_brute_force(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_documents_without_an_id_keep_their_links(spark):
+    texts = [" ".join(f"{letter}{k}" for k in range(100)) for letter in "ab"]
+    rows = [(None, texts[0]), (7, texts[0]), (5, texts[0] + " more"), (None, texts[1]), (None, texts[1]), (None, texts[1] + " more")]
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.n_links == 2 for r in found)
+    assert sorted((r.doc_id or 0, r.class_id or 0) for r in found) == [(0, 0)] * 3 + [(0, 5), (5, 5), (7, 5)]
+    assert sorted(r.class_id or 0 for r in found if r.kept) == [0, 5]
+
+
 def vectors():
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(40, 24))
