@@ -100,7 +100,8 @@ def _write_cells(spark: SparkSession, cells: DataFrame, path: str, replaced: set
 
 def _month_digests(loans: DataFrame) -> dict[dt.date, tuple]:
     """Row count and a hash of all rows per month; one value per month reaches the driver."""
-    rows = F.xxhash64(*loans.columns).cast("decimal(38,0)")
+    # Hashing skips NULLs, so which columns are NULL is hashed as well.
+    rows = F.xxhash64(*loans.columns, *[F.col(c).isNull() for c in loans.columns]).cast("decimal(38,0)")
     found = loans.groupBy(PARTITION).agg(F.count(F.lit(1)), F.sum(rows).cast("string"))
     return {r[0]: (r[1], r[2]) for r in found.collect()}
 

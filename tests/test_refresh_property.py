@@ -56,3 +56,10 @@ def test_refresh_makes_a_stopped_run_and_changed_old_loans_good(spark, data_root
     ).unionByName(old.limit(1).withColumn("mortgage_id", F.lit("late")))
     incremental.refresh_fact(spark, changed, path)
     assert stored() == wanted(changed)
+
+
+def test_refresh_sees_a_value_that_moves_to_a_neighbouring_null_column(spark):
+    columns = "recording_month date, is_heloc boolean, is_interest_only boolean"
+    month = dt.date(2020, 1, 1)
+    before, after = (spark.createDataFrame([(month, *flags)], columns) for flags in ((True, None), (None, True)))
+    assert incremental._month_digests(before) != incremental._month_digests(after)
