@@ -9,7 +9,8 @@ products) gives the ids.
 For models trained by byte-pair merges a state also remembers the last piece,
 and two pieces may follow each other only if merging their characters would
 stop exactly there.  A sequence whose neighbours all pass is the one that the
-merges produce, so the path found equals the library's encoding.
+merges produce, so the path found equals the library's encoding.  For unigram
+models a piece costs its negative score, so the cheapest path is the likeliest.
 
 Merges also cut every beginning of a word in one way only, so a position needs
 to remember a single last piece.  That lets numpy compose and relax all words of
@@ -35,13 +36,16 @@ from loanmart.llm.wordpieces import WordEncoder
 SPACE = "▁"
 #: Stands between words while a batch is cut; texts that hold it aren't cut.
 CUT = "\x00"
-#: Price of a character written as bytes; every piece costs 1.
+#: Price of a character written as bytes where merges made the model; every piece costs 1.
 BYTES = 1000
+#: How much dearer than the dearest piece a character written as bytes is in a unigram model.
+UNCOVERED = 10
 #: Longer words are taken one by one: a batch takes as many steps as its longest word has characters.
 LONG_WORD = 500
 #: Stands for a character written as bytes, and for the beginning of a word, among piece ids.
 NO_PIECE = -1
 NORMAL, UNUSED, BYTE = 1, 5, 6
+UNIGRAM, MERGES = 1, 2
 
 
 class PieceEncoder(WordEncoder):
@@ -55,7 +59,9 @@ class PieceEncoder(WordEncoder):
         rules = model.normalizer_spec
         if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not model.trainer_spec.byte_fallback:
             raise ValueError("only models with the identity normaliser and byte fallback can be compiled")
-        self.merges = model.trainer_spec.model_type == 2
+        if model.trainer_spec.model_type not in (UNIGRAM, MERGES):
+            raise ValueError("only unigram models and models trained by merges can be compiled")
+        self.merges = model.trainer_spec.model_type == MERGES
         self.prefix = " " if rules.add_dummy_prefix else ""
         self.pieces = [x.piece.replace(SPACE, " ") if x.type in (NORMAL, UNUSED) else "" for x in model.pieces]
         self.bytes = {int(x.piece[3:5], 16): k for k, x in enumerate(model.pieces) if x.type == BYTE}
@@ -65,6 +71,10 @@ class PieceEncoder(WordEncoder):
         # Pieces in the order in which merges prefer them; characters come before all merges.
         self.score = {x: model.pieces[k].score for x, k in self.id_of.items()}
         self.longest = max(map(len, self.id_of))
+        self.bytes_price: float = BYTES
+        if not self.merges:
+            self.id_of = {x: k for x, k in self.id_of.items() if model.pieces[k].type == NORMAL}
+            self.bytes_price = UNCOVERED - min(self.score[x] for x in self.id_of)
         self.halves: dict[str, tuple[str, str]] = {}
         if self.merges:
             for piece in [x for x in self.id_of if len(x) > 1]:
@@ -224,7 +234,7 @@ class PieceEncoder(WordEncoder):
 
     def shortest_path(self, word: str) -> list[int]:
         """Ids on the cheapest path that reads ``word``."""
-        if word in self.id_of:  # No path is shorter than one piece.
+        if self.merges and word in self.id_of:  # No path is shorter than one piece.
             return [self.id_of[word]]
         # Per position: last piece -> (price, position and piece before it).
         reached: list[dict[str, tuple]] = [{} for _ in range(len(word) + 1)]
@@ -232,13 +242,13 @@ class PieceEncoder(WordEncoder):
         for at, states in enumerate(reached[:-1]):
             for stop in range(at + 1, min(at + self.longest, len(word)) + 1):
                 piece = word[at:stop]
-                price = 1
+                price = 1 if self.merges else -self.score.get(piece, 0)
                 if piece not in self.id_of:
                     if stop > at + 1:
                         if piece in self.begun:
                             continue
                         break
-                    price = BYTES
+                    price = self.bytes_price
                 there = reached[stop]
                 for last, (paid, _, _) in states.items():
                     if piece not in there or paid + price < there[piece][0]:

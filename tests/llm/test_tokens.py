@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
 
 from loanmart.llm import packing, sentencepieces, tokenfile
 from loanmart.llm.wordpieces import encoder, word_tokenizer
@@ -92,6 +92,20 @@ def test_sentencepieces_equal_the_library():
         assert tool.decode(ids[a:b].tolist()) == library.decode(library.encode(text))
 
 
+def test_unigram_models_give_the_likeliest_pieces(tmp_path):
+    rng = random.Random(5)
+    words = ["".join(rng.choice(["ab", "cde", "a", "e", "fgh", "bc"]) for _ in range(rng.randint(1, 5))) for _ in range(300)]
+    lines = [" ".join(rng.choices(words, k=12)) for _ in range(500)]
+    SentencePieceTrainer.train(
+        sentence_iterator=iter(lines), model_prefix=f"{tmp_path}/unigram", model_type="unigram", vocab_size=400, byte_fallback=True,
+        normalization_rule_name="identity", remove_extra_whitespaces=False, hard_vocab_limit=False, minloglevel=2,
+    )
+    tool, library = (make(f"{tmp_path}/unigram.model") for make in (sentencepieces.PieceEncoder, lambda x: SentencePieceProcessor(model_file=x)))
+    texts = [*lines[:200], "", "abé cde  日本", *("".join(rng.choices("abcdefgh z", k=20)) for _ in range(300))]
+    ids, ends = tool.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == library.encode(texts)
+
+
 def test_sentencepiece_operator_on_odd_rows(spark):
     model = sentencepieces.piece_model()
     found = sentencepieces.decode_pieces(sentencepieces.encode_pieces(spark.createDataFrame(ROWS, SCHEMA), model), model).collect()
