@@ -179,7 +179,10 @@ def main_text(page: str | None) -> str:
         points[e] *= 1 - links[e] / max(chars[e], 1)
     best = max(range(n), key=points.__getitem__)
     if not points[best]:
-        return ""
+        # Headings earn no points, but an article can consist of them alone.
+        best = max((e for e in range(n) if tree.tags[e] in ("article", "main") and not out[e]), key=chars.__getitem__, default=0)
+        if not best:
+            return ""
     above = best
     while above and tree.tags[above] not in ("article", "main"):
         above = tree.parents[above]

@@ -58,6 +58,12 @@ def test_main_text():
     assert [pages.main_text(x) for x in (None, "", "<", "<nav>a</nav>", "plain")] == ["", "", "<", "", "plain"]
 
 
+def test_article_of_headings_only_keeps_its_text():
+    page = "<nav>Home</nav><article><h1>Title</h1><div><h2>Part</h2></div></article><h3>Elsewhere</h3>"
+    assert pages.main_text(page) == "Title\n\nPart"
+    assert pages.main_text(page.replace("article", "div")) == ""
+
+
 def test_pages_keep_other_columns(spark):
     rows = spark.createDataFrame([(1, None, "u"), (2, PAGE, None)], "page_id long, html string, url string")
     found = {r.page_id: r for r in pages.extract_text(rows).collect()}
