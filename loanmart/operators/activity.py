@@ -5,19 +5,18 @@ flags, with counts, totals, averages, an exact median and loan-type measures.
 
 Plan notes:
 
-* A single ``count_distinct`` is used.  The construction, HELOC and
-  owner-occupied flags are grouping keys, so within a cell each conditional
-  measure is either the cell's own measure or zero; computing it after the
-  aggregation avoids the ``Expand`` that four distinct counts would add (it
-  would emit every input row five times).
-* The exact median is Spark's ``median`` (an exact percentile with partial
-  aggregation of value counts).  Cells are fine-grained, so each holds few
-  distinct amounts.
+* The construction, HELOC and owner-occupied flags are grouping keys, so within
+  a cell each conditional measure is either the cell's own measure or zero;
+  computing it after the aggregation avoids further distinct counts.
+* Loans are first counted per cell, mortgage and amount.  The number of mortgages
+  is then a count of each one's first row, and the exact median a percentile over
+  counted amounts, so no aggregation buffer of a median is kept for a mortgage
+  and nothing is expanded.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanmart.operators.enrichment import ENRICHED_SQL_CTE
@@ -37,6 +36,13 @@ MEASURES = [
 
 FACT_COLUMNS = GRAIN + MEASURES
 
+# Columns of the enriched loans from which the fact is computed.
+FACT_INPUTS = [
+    "recording_month", "borrower_state_code", "borrower_county", "lender_type", "is_construction_loan", "is_heloc",
+    "is_owner_occupied", "is_variable_rate", "is_second_mortgage", "mortgage_id", "mortgage_amount", "loan_term_months",
+    "recording_date",
+]
+
 FACT_SCHEMA = (
     "recording_month date, property_state_code string, property_county string, lender_type string, "
     "is_construction_loan boolean, is_heloc boolean, is_owner_occupied boolean, is_variable_rate boolean, "
@@ -64,21 +70,24 @@ def ratio6(numerator: Column, denominator: Column) -> Column:
 
 def monthly_activity(loans: DataFrame) -> DataFrame:
     """Aggregate eligible loans (see ``fact_loans``) into fact cells."""
-    grouped = loans.select(
-        F.col("recording_month"),
-        F.col("borrower_state_code").alias("property_state_code"),
-        F.col("borrower_county").alias("property_county"),
-        "lender_type", "is_construction_loan", "is_heloc", "is_owner_occupied", "is_variable_rate",
-        "is_second_mortgage", "mortgage_id", "mortgage_amount", "loan_term_months", "recording_date",
-    ).groupBy(*GRAIN).agg(
-        F.count_distinct("mortgage_id").alias("num_mortgages"),
-        F.sum("mortgage_amount").alias("total_mortgage_amount"),
-        F.count("mortgage_amount").alias("_amounts"),
-        F.median("mortgage_amount").alias("median_mortgage_amount"),
+    renamed = {"borrower_state_code": "property_state_code", "borrower_county": "property_county"}
+    amounts = loans.select(*FACT_INPUTS).withColumnsRenamed(renamed).groupBy(*GRAIN, "mortgage_id", "mortgage_amount").agg(
+        F.count(F.lit(1)).alias("_rows"),
         F.sum("loan_term_months").alias("_term_total"),
         F.count("loan_term_months").alias("_terms"),
         F.max("recording_date").alias("recording_date"),
     )
+    place = F.row_number().over(Window.partitionBy(*GRAIN, "mortgage_id").orderBy("mortgage_amount"))
+    first = (place == 1) & F.col("mortgage_id").isNotNull()
+    grouped = amounts.withColumn("_first", first).groupBy(*GRAIN).agg(
+        F.count_if("_first").alias("num_mortgages"),
+        F.sum(F.col("mortgage_amount") * F.col("_rows")).alias("total_mortgage_amount"),
+        F.sum(F.when(F.col("mortgage_amount").isNotNull(), F.col("_rows"))).alias("_amounts"),
+        F.percentile("mortgage_amount", F.lit(0.5), F.col("_rows")).alias("median_mortgage_amount"),
+        F.sum("_term_total").alias("_term_total"),
+        F.sum("_terms").alias("_terms"),
+        F.max("recording_date").alias("recording_date"),
+    )
     zero = F.lit(0).cast("decimal(38,0)")
 
     def when_flag(flag: str, value: Column, otherwise: Column) -> Column:

@@ -10,11 +10,12 @@ Two strategies are offered:
 * ``refresh_fact`` (the default) recomputes whole months and replaces exactly
   those month partitions.  It finds the months whose loans changed since the
   last run, late, corrected and withdrawn loans included, so the table always
-  equals a full build, also after a run that was stopped part-way.  Medians and
-  distinct counts do not add up across deliveries, so whole months are the
-  unit of refresh.
+  equals a full build.  Medians and distinct counts do not add up across
+  deliveries, so whole months are the unit of refresh.
 
-The stored fact is a Parquet table partitioned by ``recording_month``.
+The stored fact is a table partitioned by ``recording_month`` that changes in one
+step (``loanmart.sources.versions``): a refresh that is stopped anywhere leaves
+the old fact whole.  The version notes a count and a hash of each month's loans.
 """
 
 from __future__ import annotations
@@ -25,16 +26,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanmart.operators.activity import FACT_COLUMNS, FACT_SCHEMA, GRAIN, monthly_activity
-from loanmart.sources.tables import read_table, replace_partitions
+from loanmart.operators.activity import FACT_COLUMNS, FACT_INPUTS, FACT_SCHEMA, GRAIN, monthly_activity
+from loanmart.sources.versions import latest_version, read_versioned, replace_in_one_step
 
 PARTITION = "recording_month"
-DIGESTS = "recording_month date, n_loans long, digest string"
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored fact in its published column order, or None if never written."""
-    stored = read_table(spark, path, FACT_SCHEMA)
+    stored = read_versioned(spark, path, PARTITION, FACT_SCHEMA)
     return None if stored is None else stored.select(*FACT_COLUMNS)
 
 
@@ -78,41 +78,12 @@ def high_water_mark_merge(loans: DataFrame, stored: DataFrame) -> DataFrame:
     return merge_on_grain(stored, delta)
 
 
-def _months(df: DataFrame) -> set[dt.date]:
-    # A fact holds one value per month, so this list is bounded by the calendar.
-    return {r[0] for r in df.select(PARTITION).distinct().collect()}
-
-
-def _write_cells(spark: SparkSession, cells: DataFrame, path: str, replaced: set[dt.date]) -> None:
-    """Write fact cells by month and empty the ``replaced`` months left without cells.
-
-    The cells are aggregated once and kept (memory, spilling to disk) while
-    their month list is read and the partitions are written; a lost executor
-    only means recomputing them from the plan.
-    """
-    cells = cells.persist()
-    try:
-        stale = replaced - _months(cells)
-        replace_partitions(spark, cells, path, PARTITION, clear=sorted(stale))
-    finally:
-        cells.unpersist()
-
-
-def _month_digests(loans: DataFrame) -> dict[dt.date, tuple]:
+def _month_digests(loans: DataFrame) -> dict[str, str]:
     """Row count and a hash of all rows per month; one value per month reaches the driver."""
     # Hashing skips NULLs, so which columns are NULL is hashed as well.
     rows = F.xxhash64(*loans.columns, *[F.col(c).isNull() for c in loans.columns]).cast("decimal(38,0)")
     found = loans.groupBy(PARTITION).agg(F.count(F.lit(1)), F.sum(rows).cast("string"))
-    return {r[0]: (r[1], r[2]) for r in found.collect()}
-
-
-def _digests_path(path: str) -> str:
-    return f"{path.rstrip('/')}_months"
-
-
-def _store_digests(spark: SparkSession, path: str, digests: dict[dt.date, tuple]) -> None:
-    rows = [(month, *digest) for month, digest in digests.items()]
-    spark.createDataFrame(rows, DIGESTS).coalesce(1).write.mode("overwrite").parquet(_digests_path(path))
+    return {str(month): f"{n} {digest}" for month, n, digest in found.collect()}
 
 
 def full_build_fact(spark: SparkSession, loans: DataFrame, path: str) -> None:
@@ -123,22 +94,18 @@ def full_build_fact(spark: SparkSession, loans: DataFrame, path: str) -> None:
 def refresh_fact(spark: SparkSession, loans: DataFrame, path: str, months: Iterable[str | dt.date] = (), full: bool = False) -> None:
     """Recompute every month whose loans were added, corrected or withdrawn since the last run, plus ``months``.
 
-    ``full`` recomputes all months.  Which loans a stored month was made of is
-    kept as a count and a hash beside the table.  The entries of the months to
-    be rewritten are removed before the first of them is touched and come back
-    after the last, so a run that was stopped anywhere is made good by the next.
+    ``full`` recomputes all months.  ``loans`` is read twice, once for the hashes and once
+    for the changed months, so hand over a stored table where it takes work to compute.
     """
-    stored = read_fact(spark, path)
-    stored_months = _months(stored) if stored is not None else set()
-    known = read_table(spark, _digests_path(path), DIGESTS)
-    before = {} if full or known is None else {r[0]: (r[1], r[2]) for r in known.collect()}
+    loans = loans.select(*FACT_INPUTS)
+    stored = latest_version(spark, path)
+    before = {} if stored is None else stored.notes
     now = _month_digests(loans)
-    named = {dt.date.fromisoformat(str(m)).replace(day=1) for m in months}
-    changed = {m for m in now.keys() | before.keys() | stored_months if now.get(m) != before.get(m) or m in named or m not in now}
-    if changed or stored is None:
-        _store_digests(spark, path, {m: digest for m, digest in before.items() if m not in changed})
-        _write_cells(spark, monthly_activity(loans.where(F.col(PARTITION).isin(sorted(changed)))), path, stored_months & changed)
-        _store_digests(spark, path, now)
+    named = {str(dt.date.fromisoformat(str(m)).replace(day=1)) for m in months}
+    rebuilt = {m for m, digest in now.items() if full or m in named or before.get(m) != digest}
+    if stored is None or rebuilt or before.keys() - now.keys():
+        some = loans if len(rebuilt) == len(now) else loans.where(F.col(PARTITION).isin([dt.date.fromisoformat(m) for m in rebuilt]))
+        replace_in_one_step(spark, monthly_activity(some) if rebuilt else None, path, PARTITION, rebuilt, now)
 
 
 def _new_rows_sql() -> str:

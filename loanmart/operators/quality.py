@@ -7,7 +7,8 @@ is exploded, so the table is read once however many checks it has.
 
 The suite covers the project's 38 checks: 18 not-null, 7 unique, 3
 relationship, 6 range, 3 length and 1 unique combination.
-``quality_report`` summarises them per check with severity and status, and
+``quality_report`` summarises them per check with severity and status,
+``run_outcome`` says in one row whether the run failed, and
 ``QualityGateError`` is raised by callers that must stop on error failures.
 """
 
@@ -302,6 +303,18 @@ def quality_report(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
+def run_outcome(report: DataFrame) -> DataFrame:
+    """One row for a run of the checks: when it was, how many checks failed or warned, and whether the run failed."""
+    failed, warned = F.count_if(F.col("status") == "fail"), F.count_if(F.col("status") == "warn")
+    return report.agg(
+        F.current_timestamp().alias("checked_at"),
+        F.count(F.lit(1)).alias("num_checks"),
+        failed.alias("num_failed"),
+        warned.alias("num_warned"),
+        F.when(failed > 0, "failed").otherwise("passed").alias("outcome"),
+    )
+
+
 def enforce(report: DataFrame) -> None:
     """Raise ``QualityGateError`` when any error-severity check failed."""
     failed = report.where(F.col("status") == "fail").select("table_name", "check_name", "failures").collect()

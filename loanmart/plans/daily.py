@@ -6,8 +6,9 @@ Order of work, as the daily schedule runs it:
    rejected rows, each parsed once; an unrecognised flag stops the run here.
 2. Overwrite the calendar, lender and property dimensions in full.
 3. Refresh the months of the fact whose loans changed (all on the first run).
-4. Run the 38 quality checks over what was published, write the report next
-   to the tables, and fail the run when an error-severity check fails.
+4. Run the 38 quality checks over what was published and write the report next
+   to the tables.  Add a row to ``quality_runs`` that says whether the run
+   failed, which it does when an error-severity check fails.
 
 A second run on unchanged inputs rewrites the same dimensions and the same
 months, so the published tables do not change.
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from loanmart.operators import activity, dimensions, incremental, quality
 from loanmart.plans.inputs import DEFAULT_AS_OF, STORED, Inputs
 from loanmart.sources.tables import overwrite_table, publish_stored, publish_view
+from loanmart.sources.versions import name_versioned
 
 PUBLISHED = ("calendar_dimension", "lender_dimension", "property_dimension", "monthly_activity")
 STAGED = tuple(STORED.values())
@@ -65,9 +67,14 @@ def run_daily_build(
         property_links=i.property_links,
     )
     overwrite_table(quality.quality_report(spark, tables).coalesce(1), paths["quality_report"])
+    runs = os.path.join(target_root, "quality_runs")
+    quality.run_outcome(spark.read.parquet(paths["quality_report"])).write.mode("append").parquet(runs)
+    paths["quality_runs"] = runs
     for name, path in paths.items():
         publish_view(published[name] if name in published else spark.read.parquet(path), name)
-        if database:
+        if database and name == "monthly_activity":
+            name_versioned(spark, path, "recording_month", activity.FACT_COLUMNS, f"{database}.{name}")
+        elif database:
             publish_stored(spark, path, f"{database}.{name}")
     counts = None
     for name in PUBLISHED:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loanmart.operators import (
     activity,
+    comparables,
     dimensions,
     graphs,
     incremental,
@@ -100,9 +101,7 @@ def property_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_activity_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly lending-activity fact built from all loans."""
-    path = work_dir(spark, "monthly_activity")
-    overwrite_table(Inputs(spark, data_dir).fact.repartition("recording_month"), path, partition_by="recording_month")
-    return publish_view(incremental.read_fact(spark, path), "monthly_activity")
+    return _published(Inputs(spark, data_dir).fact, "monthly_activity")
 
 
 def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,11 +152,17 @@ def duplicate_property_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_property_links(Inputs(spark, data_dir).property_links)
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 38 checks with failures, severity and status, written as a report table."""
-    i = Inputs(spark, data_dir)
-    i.store(work_dir(spark, "quality-inputs"))
-    return _published(quality.quality_report(spark, i.quality_tables()), "quality_report")
+def quality_report(spark: SparkSession, data_dir: str, fail_on_error: bool = False) -> DataFrame:
+    """All 38 checks with failures, severity and status, written as a report table.
+
+    Whether the run failed is recorded as one row, published as ``quality_run``; with
+    ``fail_on_error`` such a run also ends with ``quality.QualityGateError``.
+    """
+    report = _published(quality.quality_report(spark, Inputs(spark, data_dir).quality_tables()).coalesce(1), "quality_report")
+    _published(quality.run_outcome(report), "quality_run")
+    if fail_on_error:
+        quality.enforce(report)
+    return report
 
 
 def lender_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,14 +206,21 @@ def repeated_mortgage_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 FIRST_LOAD_CUTOFF = "2020-06-30"
 
 
-def _first_load_loans(i: Inputs, cutoff: str) -> DataFrame:
-    return i.loans.where(F.col("recording_date") <= F.lit(cutoff).cast("date"))
+def _first_load_loans(loans: DataFrame, cutoff: str = FIRST_LOAD_CUTOFF) -> DataFrame:
+    return loans.where(F.col("recording_date") <= F.lit(cutoff).cast("date"))
+
+
+def _stored_loans(i: Inputs) -> DataFrame:
+    """The fact's loans, written once: keeping a stored fact reads them several times."""
+    path = work_dir(i.spark, "fact-loans")
+    overwrite_table(i.loans.select(*activity.FACT_INPUTS), path)
+    return i.spark.read.parquet(path)
 
 
 def incremental_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans a high-water-mark run would pick up after a first load up to 2020-06-30."""
     i = Inputs(spark, data_dir)
-    mark = incremental.high_water_mark(activity.monthly_activity(_first_load_loans(i, FIRST_LOAD_CUTOFF)))
+    mark = incremental.high_water_mark(activity.monthly_activity(_first_load_loans(i.loans)))
     return incremental.incremental_new_rows(i.loans, mark).select(
         "mortgage_id", "recording_date", "mortgage_amount", "lender_id"
     )
@@ -216,41 +228,36 @@ def incremental_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_activity_reference_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after a first load up to 2020-06-30 and one high-water-mark merge run."""
-    i = Inputs(spark, data_dir)
+    loans = _stored_loans(Inputs(spark, data_dir))
     first = work_dir(spark, "fact-first-load")
-    second = work_dir(spark, "fact-merged")
-
-    incremental.full_build_fact(spark, _first_load_loans(i, FIRST_LOAD_CUTOFF), first)
-    merged = incremental.high_water_mark_merge(i.loans, incremental.read_fact(spark, first))
+    incremental.full_build_fact(spark, _first_load_loans(loans), first)
     # The merge reads the stored table, so its result is written to a new location.
-    overwrite_table(merged, second, partition_by="recording_month")
-    return incremental.read_fact(spark, second)
+    return _published(incremental.high_water_mark_merge(loans, incremental.read_fact(spark, first)), "merged_monthly_activity")
 
 
 def monthly_activity_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after a first load up to 2020-06-30 and a whole-month refresh."""
-    i = Inputs(spark, data_dir)
+    loans = _stored_loans(Inputs(spark, data_dir))
     path = work_dir(spark, "fact")
-
-    incremental.full_build_fact(spark, _first_load_loans(i, FIRST_LOAD_CUTOFF), path)
-    incremental.refresh_fact(spark, i.loans, path)
+    incremental.full_build_fact(spark, _first_load_loans(loans), path)
+    incremental.refresh_fact(spark, loans, path)
     return incremental.read_fact(spark, path)
 
 
 def rebuild_monthly_activity(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Build the fact at ``path`` from all loans (safe to re-run after a stop) and read it back."""
-    incremental.full_build_fact(spark, Inputs(spark, data_dir).loans, path)
+    incremental.full_build_fact(spark, _stored_loans(Inputs(spark, data_dir)), path)
     return incremental.read_fact(spark, path)
 
 
-def daily_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_build(spark: SparkSession, data_dir: str, fail_on_error: bool = False) -> DataFrame:
     """Row counts of the tables the daily job published (as of 2026-12-31).
 
     The provider's feed always carries repeated ids, so error checks fail on
-    real deliveries; this entry point records them in the quality report
-    instead of stopping, and ``run_daily_build`` stops by default.
+    real deliveries; this entry point records the run as failed instead of
+    stopping, unless ``fail_on_error`` is set.
     """
-    return daily.run_daily_build(spark, data_dir, work_dir(spark, "daily"), fail_on_error=False)
+    return daily.run_daily_build(spark, data_dir, work_dir(spark, "daily"), fail_on_error=fail_on_error)
 
 
 # ---------------------------------------------------------------- dashboard rollups
@@ -416,6 +423,11 @@ def open_liens_per_property(spark: SparkSession, data_dir: str) -> DataFrame:
     return properties.open_liens_per_property(i.property_links, i.mortgages, as_of=DEFAULT_AS_OF)
 
 
+def comparable_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loan's amount against the ten nearest loans recorded in the year before, within 10 km."""
+    return comparables.comparable_loans(Inputs(spark, data_dir).enriched)
+
+
 def property_link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how many property links resolve to a known address."""
     i = Inputs(spark, data_dir)

@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import os
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,46 +23,26 @@ class SourceSchemaError(ValueError):
 
 
 def type_accepted(kind: str, dtype: T.DataType) -> bool:
-    """Whether a raw column of this kind may arrive with this Spark type."""
-    if isinstance(dtype, T.StringType):
-        return True
-    if kind == DATE:
-        return isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType))
+    """Whether a raw column of this kind is text or already has the type that staging gives it (any number for a number)."""
     if kind == NUMBER:
-        return isinstance(dtype, T.NumericType)
-    if kind == FLAG:
-        return isinstance(dtype, T.BooleanType)
-    if kind == TEXT_LIST:
-        return isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, (T.StringType, T.NumericType))
-    if kind == COORDINATE:
-        return isinstance(dtype, T.NumericType)
-    return False
-
-
-def type_declared(kind: str, dtype: T.DataType) -> bool:
-    """Whether a raw column of this kind is text or already has the type that staging gives it."""
-    staged = {
-        DATE: T.DateType(), NUMBER: T.DecimalType(38, 0), FLAG: T.BooleanType(), COORDINATE: T.DoubleType(),
-    }
+        return isinstance(dtype, (T.StringType, T.NumericType))
     if kind == TEXT_LIST:
         return isinstance(dtype, T.StringType) or (isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StringType))
-    return isinstance(dtype, T.StringType) or dtype == staged.get(kind)
+    return isinstance(dtype, T.StringType) or dtype == {DATE: T.DateType(), FLAG: T.BooleanType(), COORDINATE: T.DoubleType()}.get(kind)
 
 
 def source_path(data_dir: str, table: str) -> str:
     return os.path.join(data_dir, f"{table}.parquet")
 
 
-def column_report(
-    table: str, df: DataFrame, accepts: Callable[[str, T.DataType], bool] = type_accepted
-) -> list[tuple[str, str, bool, bool]]:
+def column_report(table: str, df: DataFrame) -> list[tuple[str, str, bool, bool]]:
     """(table, column, present, type_ok) for every declared column of a raw table."""
     by_lower = {f.name.lower(): f for f in df.schema.fields}
     rows = []
     for name, kind in RAW_COLUMNS[table]:
         field = by_lower.get(name.lower())
         present = field is not None
-        rows.append((table, name, present, present and accepts(kind, field.dataType)))
+        rows.append((table, name, present, present and type_accepted(kind, field.dataType)))
     return rows
 
 

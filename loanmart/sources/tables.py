@@ -4,11 +4,9 @@
 * ``publish_stored`` gives a stored table a lasting name in the catalogue.
 * ``overwrite_table`` replaces a published table in full.
 * ``replace_partitions`` rewrites only some partitions of a partitioned
-  Parquet table.  Spark's dynamic partition overwrite stages every task's
-  output and moves whole partitions into place only when the job commits, so
-  a job stopped part-way leaves the previous partitions untouched.
-  Partitions that must end up empty are cleared with a static
-  ``INSERT OVERWRITE`` of no rows.
+  Parquet table, with Spark's dynamic partition overwrite.  Whole partitions
+  are moved into place one after the other when the job commits;
+  ``loanmart.sources.versions`` makes such a change appear in one step.
 * ``work_dir`` names a fresh folder for intermediate tables under the shared
   folder the cluster sets in ``spark.checkpoint.dir``.  All folders of one
   application lie in one run folder, which goes when the application ends.
@@ -18,7 +16,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -94,43 +91,16 @@ def read_table(spark: SparkSession, path: str, schema: str | T.StructType | None
         raise
 
 
-def replace_partitions(
-    spark: SparkSession,
-    df: DataFrame,
-    path: str,
-    partition_col: str,
-    clear: Iterable = (),
-) -> None:
+def replace_partitions(df: DataFrame, path: str, *columns: str) -> None:
     """Rewrite the partitions present in ``df``; leave the others as they are.
 
-    Values in ``clear`` that have no rows in ``df`` end up as empty partitions.
-    Rows are clustered by the partition column first, so each partition is
+    Rows are clustered by the partition columns first, so each partition is
     written by one task instead of one small file per task.
     """
     (
-        df.repartition(partition_col)
+        df.repartition(*columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*columns)
         .parquet(path)
     )
-    values = list(clear)
-    if not values:
-        return
-    fields = [f for f in df.schema.fields if f.name != partition_col]
-    part_type = df.schema[partition_col].dataType.simpleString()
-    name = f"loanmart_partitions_{uuid.uuid4().hex}"
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-    spark.sql(
-        f"CREATE TABLE {name} ({columns}, `{partition_col}` {part_type}) USING parquet "
-        f"PARTITIONED BY (`{partition_col}`) LOCATION '{path}'"
-    )
-    try:
-        empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
-        for value in values:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = '{value}') "
-                f"SELECT {empty} WHERE false"
-            )
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")

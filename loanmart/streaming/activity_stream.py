@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from loanmart.operators import activity, enrichment, staging
 from loanmart.operators.incremental import read_fact
 from loanmart.sources.tables import read_table, replace_partitions
+from loanmart.sources.versions import latest_version, replace_in_one_step
 from loanmart.streaming.sources import raw_stream
 
 MONTH = "recording_month"
@@ -83,8 +84,10 @@ def monthly_activity_stream(
         loans = activity.fact_loans(enrichment.enrich_mortgages(_logged_months(spark, log_dir, months), lenders, addresses))
         cells = activity.monthly_activity(loans).persist()
         try:
-            present = {r[0] for r in cells.select(MONTH).distinct().collect()}
-            replace_partitions(spark, cells, fact_dir, MONTH, clear=sorted(set(months) - present))
+            present = {str(r[0]) for r in cells.select(MONTH).distinct().collect()}
+            stored = latest_version(spark, fact_dir)
+            kept = {} if stored is None else {m: note for m, note in stored.notes.items() if m not in set(map(str, months))}
+            replace_in_one_step(spark, cells, fact_dir, MONTH, present, kept | dict.fromkeys(present, ""))
         finally:
             cells.unpersist()
 
@@ -122,7 +125,7 @@ def daily_recordings_stream(
         if not months:
             return
         days = daily_recordings(_logged_months(spark, log_dir, months)).withColumn(MONTH, F.trunc("recording_date", "month"))
-        replace_partitions(spark, days, daily_dir, MONTH)
+        replace_partitions(days, daily_dir, MONTH)
 
     _stream(spark, landing_dir, checkpoint_dir, max_files_per_trigger, handle_batch)
 

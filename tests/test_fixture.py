@@ -6,10 +6,12 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from loanmart.operators import dimensions, incremental, quality
+from loanmart.operators import dimensions, incremental, profiling, quality
 from loanmart.plans import jobs
 from loanmart.plans.inputs import Inputs
+from loanmart.sources import readers
 from tests.fixture import MORTGAGES, TABLES, write_fixture
 
 JAN, FEB = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
@@ -146,8 +148,22 @@ def test_quality_suite(spark, folder):
         ("signers", "not_null:signer_full_name_normalized"): (1, "fail"),
         ("enriched", "not_null:lender_id"): (1, "fail"),
     }
+    assert [(r.num_checks, r.num_failed, r.num_warned, r.outcome) for r in spark.table("quality_run").collect()] == [(38, 10, 1, "failed")]
     with pytest.raises(quality.QualityGateError):
-        quality.enforce(jobs.quality_report(spark, folder))
+        jobs.quality_report(spark, folder, fail_on_error=True)
+
+
+def test_schema_report_and_staging_accept_the_same_types(spark, folder, tmp_path):
+    raw = spark.read.parquet(f"{folder}/mortgages.parquet")
+    for column, kind, accepted in (("mortgage_amount", "bigint", True), ("recording_date", "timestamp", False)):
+        changed = raw.withColumn(column, F.lit(None).cast(kind))
+        report = {r.column_name: r.type_ok for r in profiling.source_schema_check(spark, {"mortgages": changed}).collect()}
+        assert report[column] is accepted and sum(report.values()) == len(report) - (not accepted)
+        if accepted:
+            assert readers.conform("mortgages", changed).columns
+        else:
+            with pytest.raises(readers.SourceSchemaError):
+                readers.conform("mortgages", changed)
 
 
 def test_daily_build_is_repeatable(spark, folder, tmp_path):

@@ -55,6 +55,12 @@ def test_fact_has_no_expand_and_prunes_the_scan(spark, data_root):
     assert "document_id" not in mortgage_scan and "borrower_names" not in mortgage_scan
 
 
+def test_fact_keeps_no_median_per_mortgage(spark, data_root):
+    plan = plan_text(Inputs(spark, sample_dir(data_root, "sf0.001")).fact)
+    medians = [block for block in plan.split("\n\n") if "percentile(" in block and "Keys" in block]
+    assert medians and not any("mortgage_id" in line for block in medians for line in block.split("\n") if line.startswith("Keys"))
+
+
 @pytest.mark.parametrize("name", ["notary_activity", "lender_first_appearance", "top_represented_entities"])
 def test_distinct_counts_do_not_multiply_rows(spark, data_root, name):
     assert "Expand" not in plan_text(getattr(jobs, name)(spark, sample_dir(data_root, "sf0.001")))
