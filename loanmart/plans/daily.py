@@ -29,6 +29,7 @@ from loanmart.sources.versions import name_versioned
 
 PUBLISHED = ("calendar_dimension", "lender_dimension", "property_dimension", "monthly_activity")
 STAGED = tuple(STORED.values())
+STAGED_SOURCES = tuple(name for name in STAGED if name.startswith("stage_"))
 
 
 def run_daily_build(
