@@ -9,7 +9,9 @@ together with numpy.  ``Encoder`` does so for files of the tokenizers library.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,10 @@ MOST_KNOWN = 300_000
 #: Separators that Arrow takes for white space and tokenizers take for signs.
 CONTROL = "[\x1c-\x1f]"
 
-#: A place where a word ends without white space; cutting there too leaves far fewer distinct words.
-SIGN_AFTER_LETTER = r"(\p{L})([.,!?])"
+#: Signs before which a word ends without white space; cutting there too leaves far fewer distinct words.
+SIGNS = "[.,!?]"
+#: Words that show whether a tokenizer treats words of letters as ``Encoder`` expects.
+PROBES = ["a", "Word", "STRASSE", "Straße", "naïveté", "ΟΔΟΣ", "Привет", "unbelievably"]
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -37,7 +41,7 @@ class WordEncoder:
     kind: np.dtype
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = pa.array([], pa.string())
         self.ids = np.empty(0, self.kind)
         self.starts = np.zeros(1, np.int64)
 
@@ -63,14 +67,15 @@ class WordEncoder:
         if len(self.known) > MOST_KNOWN:
             self.forget()
         words = cut.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        new = [word for word in distinct if word not in self.known]
-        if new:
-            ids, counts = self.encode_words(new)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        found = pc.index_in(words.dictionary, value_set=self.known)
+        of_word = pc.fill_null(found, -1).to_numpy().astype(np.int64)
+        if found.null_count:
+            new = words.dictionary.filter(found.is_null())
+            of_word[of_word < 0] = np.arange(len(self.known), len(self.known) + len(new))
+            ids, counts = self.encode_words(new.to_pylist())
+            self.known = pa.concat_arrays([self.known, new])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
             self.ids = np.concatenate([self.ids, ids])
-        of_word = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
         at = of_word[words.indices.to_numpy()]
         lengths = self.starts[at + 1] - self.starts[at]
         upto = np.concatenate([[0], np.cumsum(lengths)])
@@ -79,23 +84,52 @@ class WordEncoder:
 
 
 class Encoder(WordEncoder):
-    """Encodes texts to little-endian unsigned ids of 2 bytes, or 4 for a large vocabulary."""
+    """Encodes texts to little-endian unsigned ids of 2 bytes, or 4 for a large vocabulary.
+
+    Words made of common letters alone go straight to the tokenizer's model, with each
+    letter written as the tokenizer normalises it.  A letter that becomes more than
+    letters, such as a dotted capital I, is not common: its mark would join a sign after it.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.kind = np.dtype("<u2" if self.vocabulary <= 1 << 16 else "<u4")
+        self.letters = self._letters()
+        common = "".join(map(chr, self.letters)) or "a"
+        self.common_word = re.compile(f"[{common}]+").fullmatch
+        self.sign_after_letter = f"([{common}])({SIGNS})"
+        if any(self._model_ids(word) != self.tokenizer.encode(word, add_special_tokens=False).ids for word in PROBES):
+            self.common_word = re.compile("(?!)").fullmatch
         self.forget()
 
+    def _letters(self) -> dict[int, str]:
+        """Latin, Greek and Cyrillic letters that stay letters, as the tokenizer's model reads them."""
+        normal, pieces = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        written = {c: normal.normalize_str(chr(c)) if normal else chr(c) for c in range(0x41, 0x530) if chr(c).isalpha()}
+        return {c: "".join(piece for piece, _ in pieces.pre_tokenize_str(x)) if pieces else x for c, x in written.items() if x.isalpha()}
+
+    def _model_ids(self, word: str) -> list[int]:
+        return [piece.id for piece in self.tokenizer.model.tokenize(word.translate(self.letters))]
+
     def cut(self, texts: pa.Array) -> pa.ListArray | None:
         if pc.any(pc.match_substring_regex(texts, CONTROL)).as_py():
             return None
-        return pc.utf8_split_whitespace(pc.replace_substring_regex(texts, SIGN_AFTER_LETTER, r"\1 \2"))
+        return pc.utf8_split_whitespace(pc.replace_substring_regex(texts, self.sign_after_letter, r"\1 \2"))
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        return np.array(found.ids, self.kind), np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
+        model, letters = self.tokenizer.model, self.letters
+        ids = [[piece.id for piece in model.tokenize(word.translate(letters))] if self.common_word(word) else None for word in words]
+        others = [at for at, found in enumerate(ids) if found is None]
+        if others:
+            found = self.tokenizer.encode([words[at] for at in others], is_pretokenized=True, add_special_tokens=False)
+            ends = np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(others))).tolist()
+            all_ids = found.ids
+            for at, a, b in zip(others, [0, *ends], ends):
+                ids[at] = all_ids[a:b]
+        counts = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(itertools.chain.from_iterable(ids), self.kind, int(counts.sum())), counts
 
     def encode_text(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind)

@@ -10,7 +10,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
 
 from loanmart.llm import packing, sentencepieces, tokenfile
-from loanmart.llm.wordpieces import encoder, word_tokenizer
+from loanmart.llm.wordpieces import Encoder, encoder, word_tokenizer
 
 SCHEMA = "doc_id long, text string, source string, ids string, row long"
 #: Made up: short, empty, null, long and repeated texts, with columns that clash with the operators' own.
@@ -119,3 +119,14 @@ def test_empty_tables(spark, tmp_path):
     tokenfile.write_token_file(empty, f"{tmp_path}/none", word_tokenizer())
     assert tokenfile.read_token_file(spark, f"{tmp_path}/none").count() == 0
     assert sentencepieces.encode_pieces(empty, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).count() == 0
+
+
+def test_every_letter_before_every_sign_is_encoded_as_the_library_does():
+    tool = Encoder(word_tokenizer())
+    letters = [chr(c) for c in range(0x41, 0x20000) if chr(c).isalpha() and not 0x4E00 <= c < 0x9FFF and not 0xAC00 <= c < 0xD7A4]
+    texts = [f"{c}{sign}" for c in letters for sign in ".,!?"] + [f"Ab{c}c {c}{c}'s 1{c}" for c in letters]
+    want = [x.ids for x in tool.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    for begin in range(0, len(texts), 20_000):
+        ids, ends = tool.encode(pa.array(texts[begin : begin + 20_000]))
+        found = [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])]
+        assert found == want[begin : begin + 20_000]
