@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.sources.tables import overwrite_table
@@ -51,3 +51,29 @@ def store_delivery(delivery: DataFrame, day: str | dt.date, before: str | None,
     spark = delivery.sparkSession
     overwrite_table(with_delivery(spark.read.parquet(before) if before else None, delivery, day), after)
     return spark.read.parquet(after)
+
+
+def lender_type_at_recording(mortgages: DataFrame, history: DataFrame) -> DataFrame:
+    """Each distinct loan with the type its lender had when it was recorded, and the type it has now.
+
+    A loan recorded before the lender's first version gets the type of that version.  Where
+    several versions are valid, the first type in code-point order counts; unknown lenders
+    and days between two versions have none.  All versions of a lender meet its loans as
+    one row, so a lender with many loans needs no task of its own.
+    """
+    day = F.col("recording_date")
+    versions = history.where(F.col("lender_id").isNotNull()).groupBy("lender_id").agg(
+        F.collect_set(F.struct("valid_from", "valid_to", "lender_type")).alias("_versions"),
+        F.min("valid_from").alias("_first"),
+        F.min(F.when(F.col("is_current"), F.col("lender_type"))).alias("type_now"),
+    )
+
+    def valid(version: Column) -> Column:
+        held = (version["valid_from"] <= day) & (version["valid_to"].isNull() | (day < version["valid_to"]))
+        return F.when(day < F.col("_first"), version["valid_from"] == F.col("_first")).otherwise(held)
+
+    loans = mortgages.select("mortgage_id", "lender_id", "recording_date").distinct()
+    types = F.transform(F.filter("_versions", valid), lambda version: version["lender_type"])
+    return loans.join(versions, "lender_id", "left").select(
+        "mortgage_id", "lender_id", "recording_date", F.array_min(types).alias("type_at_recording"), "type_now"
+    )

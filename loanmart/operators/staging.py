@@ -236,7 +236,7 @@ def staging_rejects(
 # DuckDB statement of the five staged views over the raw tables, used by the
 # tests as an independent check of the Spark staging.  Query-specific SQL
 # appends further common table expressions and a final SELECT to it.
-_DUCKDB_DATE = (
+DUCKDB_DATE = (
     "CASE WHEN regexp_matches({c}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}([ T]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?)?$') "
     "THEN try_strptime(substr({c}, 1, 10), '%Y-%m-%d')::DATE "
     "WHEN regexp_matches({c}, '^\\d{{2}}/\\d{{2}}/\\d{{4}}$') THEN try_strptime({c}, '%m/%d/%Y')::DATE END"
@@ -254,14 +254,14 @@ STAGED_TABLES_SQL = (
     "WITH stage_mortgages AS (SELECT id AS mortgage_id, document_id, county_document_id, "
     "nullif(trim(lender_id), '') AS lender_id, lender_address_id, lender_alias_id, borrower_address_id, "
     "satisfaction_id, lender_name AS lender_name_raw, "
-    + ", ".join(_DUCKDB_DATE.format(c=c) + f" AS {c}" for c in ("issuance_date", "recording_date", "maturity_date"))
+    + ", ".join(DUCKDB_DATE.format(c=c) + f" AS {c}" for c in ("issuance_date", "recording_date", "maturity_date"))
     + ", "
     + ", ".join(_DUCKDB_NUMBER.format(c=c) + f" AS {c}" for c in ("mortgage_amount", "loan_term_months"))
     + ", county_id, county_name, county_state AS county_state_code, region_id, "
     + ", ".join(_DUCKDB_FLAG.format(c=raw) + f" AS {staged}" for raw, staged in MORTGAGE_FLAGS.items())
     + ", addresses AS property_raw_addresses_array, addresses_ids AS property_address_ids_array, "
     "borrower_names AS borrower_names_array FROM mortgages WHERE id IS NOT NULL "
-    "AND (" + _DUCKDB_DATE.format(c="recording_date") + ") IS NOT NULL AND nullif(trim(lender_id), '') IS NOT NULL), "
+    "AND (" + DUCKDB_DATE.format(c="recording_date") + ") IS NOT NULL AND nullif(trim(lender_id), '') IS NOT NULL), "
     "stage_addresses AS (SELECT id AS address_id, region_id, address_full AS full_address, "
     "address_short AS short_address, street_number, street_name_pre_directional, street_name, "
     "street_name_post_type, street_name_post_directional, unit AS unit_number, city, county AS county_name, "
@@ -293,9 +293,9 @@ STAGED_SIGNERS_SQL = STAGED_TABLES_SQL + " SELECT * FROM stage_signers"
 STAGING_REJECTS_SQL = (
     STAGED_TABLES_SQL
     + " SELECT 'mortgages' AS source_table, id AS raw_id, CASE WHEN id IS NULL THEN 'missing_id' "
-    "WHEN (" + _DUCKDB_DATE.format(c="recording_date") + ") IS NULL THEN 'bad_recording_date' "
+    "WHEN (" + DUCKDB_DATE.format(c="recording_date") + ") IS NULL THEN 'bad_recording_date' "
     "WHEN nullif(trim(lender_id), '') IS NULL THEN 'missing_lender' END AS reason FROM mortgages "
-    "WHERE id IS NULL OR (" + _DUCKDB_DATE.format(c="recording_date") + ") IS NULL "
+    "WHERE id IS NULL OR (" + DUCKDB_DATE.format(c="recording_date") + ") IS NULL "
     "OR nullif(trim(lender_id), '') IS NULL "
     "UNION ALL SELECT 'addresses', id, CASE WHEN id IS NULL THEN 'missing_id' ELSE 'bad_zip' END FROM addresses "
     "WHERE id IS NULL OR coalesce(length(trim(zip_code)) NOT BETWEEN 5 AND 10, true) "

@@ -18,6 +18,7 @@ from loanmart.operators import (
     graphs,
     incremental,
     lenders,
+    lifetimes,
     markets,
     models,
     payoff,
@@ -428,6 +429,18 @@ def comparable_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparables.comparable_loans(Inputs(spark, data_dir).enriched)
 
 
+def property_peak_liens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most mortgages ever open on each property at once, and when."""
+    i = Inputs(spark, data_dir)
+    return lifetimes.property_peak_liens(i.mortgages, i.raw("satisfactions"))
+
+
+def loan_payoff_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast the loans of each recording year are paid off, seen from 2026-12-31."""
+    i = Inputs(spark, data_dir)
+    return lifetimes.loan_payoff_curves(i.mortgages, i.raw("satisfactions"), as_of=DEFAULT_AS_OF)
+
+
 def property_link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how many property links resolve to a known address."""
     i = Inputs(spark, data_dir)

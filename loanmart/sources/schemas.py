@@ -1,4 +1,4 @@
-"""Declared columns of the five raw provider tables.
+"""Declared columns of the five raw provider tables, and of the record of payoffs.
 
 Each raw column is listed with its kind: plain text, or one of the kinds the
 staging jobs parse (date, whole number, flag, list of text, coordinate).  A
@@ -67,3 +67,6 @@ RAW_COLUMNS: dict[str, list[tuple[str, str]]] = {
 }
 
 SOURCE_TABLES = tuple(RAW_COLUMNS)
+
+# Recorded payoffs, which the daily job does not stage.
+RAW_COLUMNS["satisfactions"] = [("id", TEXT), ("document_id", TEXT), ("recording_date", DATE), ("delivered_on", DATE)]

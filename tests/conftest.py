@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ("mortgages", "addresses", "lenders", "signers", "persons")
+RAW_TABLES = ("mortgages", "addresses", "lenders", "signers", "persons", "satisfactions")
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from loanmart.operators.history import with_delivery
+from loanmart.operators.history import lender_type_at_recording, with_delivery
 from loanmart.operators.restatements import repair_fact
 from loanmart.plans.inputs import Inputs
 from tests.compare import normalize
@@ -27,6 +27,23 @@ def test_versions_open_close_and_return(spark):
     assert [tuple(map(str, row)) for row in normalize(again.collect())] == once
 
 
+def test_loans_get_the_type_of_their_day(spark):
+    versions = [
+        ("a", "Bank", "2020-01-01", "2020-06-01", False), ("a", "Private", "2020-06-01", "2020-07-01", False),
+        ("a", "Unknown", "2020-09-01", None, True), ("a", "Bank", "2020-09-01", None, True), (None, "Bank", "2020-01-01", None, True),
+    ]
+    history = spark.createDataFrame(versions, "lender_id string, lender_type string, valid_from string, valid_to string, is_current boolean")
+    history = history.withColumns({c: history[c].cast("date") for c in ("valid_from", "valid_to")})
+    days = ["2019-01-01", "2020-05-31", "2020-06-01", "2020-08-01", "2021-01-01"]
+    loans = [(f"m{k}", "a", day) for k, day in enumerate(days)] + [("m0", "a", days[0]), ("m9", "b", days[0]), ("m9", None, days[0])]
+    mortgages = spark.createDataFrame(loans, "mortgage_id string, lender_id string, recording_date string")
+    found = lender_type_at_recording(mortgages.withColumn("recording_date", mortgages.recording_date.cast("date")), history).collect()
+    assert sorted((r.mortgage_id, str(r.lender_id), r.type_at_recording, r.type_now) for r in found) == [
+        ("m0", "a", "Bank", "Bank"), ("m1", "a", "Bank", "Bank"), ("m2", "a", "Private", "Bank"), ("m3", "a", None, "Bank"),
+        ("m4", "a", "Bank", "Bank"), ("m9", "None", None, None), ("m9", "b", None, None),
+    ]
+
+
 def test_only_changed_months_are_restated(spark, data_root, tmp_path):
     loans = Inputs(spark, sample_dir(data_root, "sf0.001")).loans
     path = f"{tmp_path}/fact"
