@@ -78,7 +78,7 @@ def high_water_mark_merge(loans: DataFrame, stored: DataFrame) -> DataFrame:
     return merge_on_grain(stored, delta)
 
 
-def _month_digests(loans: DataFrame) -> dict[str, str]:
+def month_digests(loans: DataFrame) -> dict[str, str]:
     """Row count and a hash of all rows per month; one value per month reaches the driver."""
     # Hashing skips NULLs, so which columns are NULL is hashed as well.
     rows = F.xxhash64(*loans.columns, *[F.col(c).isNull() for c in loans.columns]).cast("decimal(38,0)")
@@ -100,7 +100,7 @@ def refresh_fact(spark: SparkSession, loans: DataFrame, path: str, months: Itera
     loans = loans.select(*FACT_INPUTS)
     stored = latest_version(spark, path)
     before = {} if stored is None else stored.notes
-    now = _month_digests(loans)
+    now = month_digests(loans)
     named = {str(dt.date.fromisoformat(str(m)).replace(day=1)) for m in months}
     rebuilt = {m for m, digest in now.items() if full or m in named or before.get(m) != digest}
     if stored is None or rebuilt or before.keys() - now.keys():

@@ -30,6 +30,7 @@ from loanmart.operators import (
     reports,
     sketches,
     star,
+    summaries,
 )
 from loanmart.plans import daily
 from loanmart.plans.inputs import DEFAULT_AS_OF, Inputs
@@ -503,6 +504,14 @@ def approx_amount_quantiles_by_state(spark: SparkSession, data_dir: str) -> Data
     return sketches.approx_amount_quantiles_by_state(Inputs(spark, data_dir).loans)
 
 
+def rolling_borrowers_and_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct borrowers and typical amounts per state over any twelve months, from stored monthly summaries."""
+    i = Inputs(spark, data_dir)
+    path = work_dir(spark, "borrower-summaries")
+    summaries.refresh_summaries(spark, summaries.summarized_values(i.loans, i.borrowers), path)
+    return summaries.rolling_borrowers_and_amounts(summaries.read_summaries(spark, path))
+
+
 def audit_sample_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible one-percent sample of loans in every state."""
     return sketches.audit_sample_by_state(Inputs(spark, data_dir).loans, fraction=0.01)

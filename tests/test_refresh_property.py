@@ -62,4 +62,4 @@ def test_refresh_sees_a_value_that_moves_to_a_neighbouring_null_column(spark):
     columns = "recording_month date, is_heloc boolean, is_interest_only boolean"
     month = dt.date(2020, 1, 1)
     before, after = (spark.createDataFrame([(month, *flags)], columns) for flags in ((True, None), (None, True)))
-    assert incremental._month_digests(before) != incremental._month_digests(after)
+    assert incremental.month_digests(before) != incremental.month_digests(after)
