@@ -6,7 +6,7 @@ import os
 
 from loanmart.plans import jobs
 from loanmart.plans.inputs import Inputs
-from loanmart.streaming import activity_stream, staging_stream
+from loanmart.streaming import activity_stream, bursts, staging_stream
 from loanmart.streaming.sources import raw_stream_schema
 from tests.fixture import MORTGAGES, SIGNERS, write_fixture
 
@@ -72,3 +72,29 @@ def test_streamed_fact_and_daily_counts_equal_batch(spark, tmp_path):
     daily = {r.recording_date: (r.num_rows, r.num_mortgages) for r in activity_stream.read_daily_recordings(spark, daily_root).collect()}
     staged = jobs.stage_mortgages(spark, batch_dir).groupBy("recording_date").count().collect()
     assert daily == {r.recording_date: (r["count"], r["count"]) for r in staged}
+
+
+def test_bursts_follow_late_rows_and_restarts(spark, tmp_path):
+    signers, mortgages = str(tmp_path / "signers"), str(tmp_path / "mortgages")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def loan(number, day):
+        return {"id": f"m{number}", "lender_id": "l", "recording_date": day}
+
+    def signing(number, signer, notary="n"):
+        return {"id": signer, "mortgage_id": f"m{number}", "notary_id": notary}
+
+    def found():
+        bursts.signing_burst_stream(spark, signers, mortgages, out, ckpt, 1)
+        return sorted((r.notary_id, str(r.burst_start), str(r.burst_end), r.num_signings, r.num_mortgages) for r in bursts.read_signing_bursts(spark, out).collect())
+
+    _deliver(spark, [signing(1, "a"), signing(1, "b"), signing(1, "a"), signing(2, "a"), signing(3, "c"), signing(1, "d", None)], "signers", signers, 0)
+    _deliver(spark, [loan(1, "2024-01-01"), loan(2, "2024-01-15")], "mortgages", mortgages, 0)
+    apart = [("n", "2024-01-01", "2024-01-01", 2, 1), ("n", "2024-01-15", "2024-01-15", 1, 1)]
+    assert found() == apart and found() == apart
+    # A late loan connects the two bursts.
+    _deliver(spark, [loan(3, "2024-01-08")], "mortgages", mortgages, 10)
+    assert found() == [("n", "2024-01-01", "2024-01-15", 4, 3)]
+    # A second delivery of that loan dates it earlier, which parts them again.
+    _deliver(spark, [loan(3, "2023-12-30"), loan(3, "2024-01-08")], "mortgages", mortgages, 20)
+    assert found() == [("n", "2023-12-30", "2024-01-01", 3, 2), ("n", "2024-01-15", "2024-01-15", 1, 1)]
