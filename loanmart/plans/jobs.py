@@ -21,6 +21,7 @@ from loanmart.operators import (
     lifetimes,
     markets,
     models,
+    parties,
     payoff,
     people,
     profiling,
@@ -475,6 +476,12 @@ def notary_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.notary_activity(i.signers, i.mortgages)
 
 
+def recurring_party_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two or three people and companies that appear together on at least five loans."""
+    i = Inputs(spark, data_dir)
+    return parties.recurring_party_groups(parties.loan_parties(i.borrowers, i.signers, i.represented_entities))
+
+
 def top_represented_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 companies and trusts signed for on the most mortgages."""
     return people.top_represented_entities(Inputs(spark, data_dir).represented_entities, n=100)
