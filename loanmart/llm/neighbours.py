@@ -205,14 +205,21 @@ def nearest_embeddings(vectors: DataFrame, is_query: Column, nearest: int = 5) -
     """Search all comparable rows of ``vectors`` (vec_id, embedding) for those that ``is_query`` selects.
 
     Vectors that are null, empty, zero or hold null or non-finite components take
-    no part, neither do those of another width than the most common one.  With
-    fewer than ``nearest`` candidates all are returned.
+    no part, nor do rows without an id.  A repeated ``vec_id`` counts once, with its smallest vector.  Vectors are
+    compared with others of their width alone, in an index of their own.  With fewer than
+    ``nearest`` candidates all are returned.
     """
     vector = F.col("embedding").cast("array<double>")
     usable = vectors.select(F.col("vec_id").cast("long"), vector.alias("vector")).where(comparable(F.col("vector")))
-    widths = usable.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    usable = usable.where(F.size("vector") == (widths.width if widths else 0))
-    return search_index(build_index(usable), usable.where(is_query), nearest)
+    usable = usable.where(F.col("vec_id").isNotNull())
+    usable = stored(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")), "comparable-vectors")
+    widths = [r.width for r in usable.select(F.size("vector").alias("width")).distinct().collect()]
+    found = None
+    for width in widths or [0]:
+        same = usable.where(F.size("vector") == width)
+        part = search_index(build_index(same), same.where(is_query), nearest)
+        found = part if found is None else found.unionByName(part)
+    return found
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ Paragraphs pass points for their length and their commas to their ancestors,
 less the further up; a container loses the share of its text that is links.
 The container with most points is the article.  It is kept with those siblings
 that have many points themselves, without parts that are known not to belong
-to an article (menus, forms, adverts, reader comments and the like).
+to an article (menus, forms, adverts, reader comments and the like).  Parts made
+mostly of links are left out too, unless they lie in an element that the page itself
+marks as its article.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*"[^"]*"|=\s*'[^']*'|=)*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.DOTALL
+    r"""<!--(?:-?>|.*?(?:-->|\Z))|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*"[^"]*"|=\s*'[^']*'|=)*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.DOTALL
 )
 ATTRIBUTE = re.compile(r"""(?i)\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -51,13 +53,18 @@ LIKELY = {
     "promo", "promotion", "recommended", "related", "replies", "respond", "search", "share", "sharing", "sidebar", "signup",
     "social", "subscribe", "toolbar", "widget",
 }
+#: Words that name a group of things, so that "related-posts" is still about what is related.
+GROUPS = {
+    "area", "articles", "bar", "block", "box", "buttons", "container", "content", "form", "icons", "inner", "items", "links", "list",
+    "panel", "posts", "section", "stories", "wrap", "wrapper",
+}
 
 
 class Tree:
     """Elements of a page with their parents, and its blocks of text in page order."""
 
     def __init__(self, page: str):
-        self.tags, self.parents, self.outside, self.likely = ["html"], [0], [False], [False]
+        self.tags, self.parents, self.outside, self.likely, self.named = ["html"], [0], [False], [False], [False]
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self._stack = [0]
         self._parts: list[str] = []
@@ -81,11 +88,14 @@ class Tree:
 
     def _open(self, tag: str, attributes: str) -> None:
         words: set[str] = set()
-        hidden = False
+        named = hidden = False
         for name, *values in ATTRIBUTE.findall(attributes) if attributes else ():
             value, name = "".join(values), name.lower()
             if name in ("class", "id", "role"):
-                words.update(x.lower() for x in NAME_PART.findall(value))
+                for parts in ([x.lower() for x in NAME_PART.findall(one)] for one in value.split()):
+                    words.update(parts)
+                    # A "notice-period" is a period, but a "site-notice" is a notice.
+                    named |= bool(parts) and (parts[-1] in LIKELY or parts[-1] in GROUPS and not LIKELY.isdisjoint(parts))
             elif name == "style":
                 hidden |= "display:none" in value.replace(" ", "").lower()
             else:
@@ -96,6 +106,7 @@ class Tree:
         self.outside.append(tag in OUTSIDE or hidden or bool(not whole and words & CERTAIN))
         page_header = tag == "header" and not any(self.tags[e] in ("article", "main") for e in self._stack)
         self.likely.append(page_header or bool(not whole and words & LIKELY))
+        self.named.append(named and not whole)
         self._stack.append(len(self.tags) - 1)
 
     def _close(self, tags: set[str], within: set[str]) -> None:
@@ -183,11 +194,20 @@ def main_text(page: str | None) -> str:
         best = max((e for e in range(n) if tree.tags[e] in ("article", "main") and not out[e]), key=chars.__getitem__, default=0)
         if not best:
             return ""
+    inside = [False] * n
     above = best
     while above and tree.tags[above] not in ("article", "main"):
         above = tree.parents[above]
     best = above or best
 
+    if tree.tags[best] in ("article", "main"):
+        # The page marks its article, so only parts with a telling name leave it, and links are part of the text.
+        for e in range(best + 1, n):
+            if tree.parents[e] == best or inside[tree.parents[e]]:
+                inside[e] = True
+                named = tree.named[e] and not holds_article[e]
+                out[e] = tree.outside[e] or named or (tree.parents[e] != best and out[tree.parents[e]])
+
     kept = [False] * n
     kept[best] = True
     for e in range(1, n):

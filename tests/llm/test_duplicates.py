@@ -107,3 +107,18 @@ def test_nearest_embeddings_against_brute_force(spark):
     assert hits >= 0.9 * asked
     assert nearest_embeddings(table.limit(0), F.lit(True)).count() == 0
     assert nearest_embeddings(table.where("vec_id < 3"), F.lit(True)).count() == 6
+
+
+def test_repeated_ids_ties_and_widths_of_neighbours(spark):
+    rng = np.random.default_rng(3)
+    wide = {k: rng.normal(size=8) for k in range(40)} | {40 + k: np.ones(8) * 2.0**k for k in range(8)}
+    narrow = {100 + k: rng.normal(size=3) for k in range(4)}
+    rows = [(k, v.tolist()) for k, v in {**wide, **narrow}.items()]
+    rows += rows[:3] + rows[40:44] + [(None, [1.0] * 8)]
+    found = nearest_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True)).collect()
+    for group in (wide, narrow):
+        units = {k: v / np.linalg.norm(v) for k, v in group.items()}
+        for query, own in units.items():
+            scores = sorted((-round(float(own @ v), 9), k) for k, v in units.items() if k != query)[:5]
+            mine = sorted((r.rank, r.vec_id, round(r.score, 9)) for r in found if r.query_id == query)
+            assert mine == [(rank, k, -score) for rank, (score, k) in enumerate(scores, 1)]

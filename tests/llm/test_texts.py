@@ -64,6 +64,23 @@ def test_article_of_headings_only_keeps_its_text():
     assert pages.main_text(page.replace("article", "div")) == ""
 
 
+def test_article_keeps_its_links_and_loses_what_is_named():
+    story = "<p>The court ruled on Monday, after two years, that the dam may stay.</p>"
+    sources = '<ul><li><a href="/a">Ruling of the court</a></li><li><a href="/b">Report on the dam</a></li></ul>'
+    parts = [
+        ('<p><a href="/r">The full ruling</a> is public.</p>', "The full ruling is public."),
+        (sources, "Ruling of the court\n\nReport on the dam"),
+        ('<div class="notice-period"><p>Owners have a month to object.</p></div>', "Owners have a month to object."),
+        ('<section id="search-results"><p>Divers found nothing.</p></section>', "Divers found nothing."),
+        ("<!--><p>One.</p><!---><p>Two.</p><!-- <p>Three.</p> -->", "One.\n\nTwo."),
+        (f'<div class="related-posts">{sources}</div>', None), ('<div class="siteNotice"><p>We moved.</p></div>', None),
+        ('<div class="ad"><p>Buy now.</p></div>', None), ('<div id="comments"><p>I, for one, disagree.</p></div>', None),
+    ]
+    page = f"<nav>{sources}</nav><article>{story}{''.join(html for html, _ in parts)}</article><div>{sources}</div>"
+    wanted = ["The court ruled on Monday, after two years, that the dam may stay.", *(text for _, text in parts if text)]
+    assert pages.main_text(page) == "\n\n".join(wanted)
+
+
 def test_pages_keep_other_columns(spark):
     rows = spark.createDataFrame([(1, None, "u"), (2, PAGE, None)], "page_id long, html string, url string")
     found = {r.page_id: r for r in pages.extract_text(rows).collect()}
