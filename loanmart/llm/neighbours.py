@@ -189,8 +189,11 @@ def search_index(index: DataFrame, queries: DataFrame, nearest: int) -> DataFram
             near = Graph(rows, layers).search(wanted)
             begins = np.r_[0, ends[:-1]]
             for query, own, points in zip(asked.vec_id.to_numpy(), wanted, near):
-                points = points[points >= 0][: nearest + 1]
-                for score, point in zip(np.einsum("kd,d->k", rows[points], own), points):
+                points = points[points >= 0]
+                scores = np.einsum("kd,d->k", rows[points], own)
+                # Whatever ties with the last place stays, since the merge prefers smaller ids.
+                enough = scores >= np.sort(scores)[-min(nearest + 1, len(scores))]
+                for score, point in zip(scores[enough], points[enough]):
                     # Equal vectors tie, so the smallest ids of each are enough.
                     same = ids[begins[point] : min(ends[point], begins[point] + nearest + 1)]
                     found += [(query, other, score) for other in same if other != query]
