@@ -21,17 +21,23 @@ from loanmart.llm.wordpieces import word_tokenizer
 SURE = 0.4
 
 
+def _whole(docs: DataFrame) -> DataFrame:
+    """Texts with their whole row beside them, whose columns no stage can overwrite."""
+    return docs.select("text", F.struct(*docs.columns).alias("document"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; fill in ``lang`` where it is missing."""
-    found = identify_languages(docs, fit_languages(docs))
+    """Drop documents without a recognisable language, null and empty texts among them; fill in ``lang`` where it is missing."""
+    found = identify_languages(_whole(docs), fit_languages(docs))
     kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= SURE))
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    lang = F.coalesce(F.col("document.lang"), F.col("lang_pred"))
+    return kept.select(F.col("document").withField("lang", lang).alias("document")).select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the toxicity classifier, trained on ``labels``, finds toxic."""
+    """Drop documents that the toxicity classifier, trained on ``labels``, finds toxic; null and empty texts stay."""
     model = fit_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where(F.col("toxicity") < TOXIC).select(docs.columns)
+    return score_toxicity(_whole(docs), model).where(F.col("toxicity") < TOXIC).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
