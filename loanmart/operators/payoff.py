@@ -47,7 +47,10 @@ def payoff_rows(mortgages: DataFrame, as_of: str) -> DataFrame:
     )
 
 
-def fit_payoff_model(rows: DataFrame) -> PipelineModel:
+def fit_payoff_model(rows: DataFrame) -> PipelineModel | None:
+    """The fitted model, or None if there is no loan to learn from."""
+    if rows.isEmpty():
+        return None
     inputs = ["year_indicators", "log_days", "log_amount", "log_term", *MORTGAGE_FLAGS.values()]
     return Pipeline(stages=[
         OneHotEncoder(inputCols=["years"], outputCols=["year_indicators"], handleInvalid="keep"),
@@ -56,8 +59,10 @@ def fit_payoff_model(rows: DataFrame) -> PipelineModel:
     ]).fit(rows)
 
 
-def payoff_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """(mortgage_id, score): the estimated probability that a loan like this one has been paid off."""
+def payoff_scores(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+    """(mortgage_id, score): the estimated probability that a loan like this one has been paid off; null without a model."""
+    if model is None:
+        return rows.select("mortgage_id", F.lit(None).cast("double").alias("score"))
     return model.transform(rows).select("mortgage_id", vector_to_array("probability")[1].alias("score"))
 
 

@@ -31,6 +31,7 @@ from loanmart.operators import (
     reports,
     sketches,
     star,
+    strength,
     summaries,
 )
 from loanmart.plans import daily
@@ -420,6 +421,11 @@ def lender_succession_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return properties.lender_succession_flows(properties.refinance_intervals(i.property_links, i.mortgages), i.mortgages)
 
 
+def lender_competitive_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lenders by the loans they win from others, where a loan won from a strong lender counts for more."""
+    return strength.lender_competitive_strength(lender_succession_flows(spark, data_dir))
+
+
 def open_liens_per_property(spark: SparkSession, data_dir: str) -> DataFrame:
     """Properties with two or more mortgages open on 2026-12-31."""
     i = Inputs(spark, data_dir)

@@ -118,3 +118,12 @@ def test_lender_dimension_fills_only_missing_types(spark, data_root):
             assert r.lender_type_source == "predicted" and r.lender_type in models.LENDER_TYPES
         else:
             assert r.lender_type_source == "recorded" and r.lender_type == recorded
+
+
+def test_lender_types_without_labels_to_learn_from(spark, data_root):
+    lenders = Inputs(spark, sample_dir(data_root, "odd")).lenders
+    unlabelled = lenders.withColumn("lender_type", F.lit(None).cast("string"))
+    for empty in (unlabelled, lenders.limit(0)):
+        assert {r.predicted_type for r in models.lender_type_classifier(empty).collect()} <= {None}
+        rows = models.lender_dimension_with_predicted_types(empty).collect()
+        assert len(rows) == empty.count() and all(r.lender_type is None for r in rows)

@@ -26,3 +26,7 @@ def test_every_open_loan_has_a_score(spark, data_root):
     scores = {r.mortgage_id: r.score for r in payoff.payoff_likelihood(loans, DEFAULT_AS_OF).collect()}
     assert scores.keys() == {r[0] for r in loans.select("mortgage_id").collect()} - paid
     assert all(0 <= score <= 1 for score in scores.values())
+
+
+def test_no_loans(spark, data_root):
+    assert payoff.payoff_likelihood(Inputs(spark, sample_dir(data_root, "odd")).mortgages.limit(0), DEFAULT_AS_OF).count() == 0
