@@ -5,6 +5,11 @@ scaled by the log ratio of its smoothed document frequencies among toxic and
 other documents, and a logistic regression learns how far to trust each ratio.
 Spark counts the frequencies and fits the regression; scoring looks n-grams up
 in a small broadcast table.
+
+Two things keep the scores of new documents as clear as those of learned ones.
+A document's own label doesn't count in the ratios that the regression learns
+it by.  And both classes weigh alike, so that a score of one half means a text
+that would be as typical of toxic documents as of others, however rare those are.
 """
 
 from __future__ import annotations
@@ -15,9 +20,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanmart.llm.batches import learning_rows, portions, stored
 from loanmart.llm.chargrams import hashed_ngrams, stretches
@@ -26,11 +32,13 @@ SIZES = (4, 5)
 BITS = 20
 #: Most labelled documents to learn from (about; they are chosen by a hash of their id).
 LEARN_FROM = 20_000
-#: N-grams that tell the classes apart best; only they become features.
-FEATURES = 1024
+#: N-grams that tell the classes apart best; only they become features.  All of them together fit
+#: the learned documents too closely: in cross-validation they found fewer toxic documents.
+FEATURES = 2048
 SMOOTHING = 1.0
-PENALTY = 0.0003
+PENALTY = 0.001
 TOXIC = 0.7
+EXAMPLES = T.StructType([T.StructField("label", T.DoubleType()), T.StructField("weight", T.DoubleType()), T.StructField("features", VectorUDT())])
 
 
 def held_features(texts: list[str | None], feature_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,20 +116,29 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: int = LEARN_FRO
     best = np.lexsort((seen.bucket, -gain))[:FEATURES]
     feature_of = np.full((1 << BITS) + 1, -1, np.int16)
     feature_of[seen.bucket.to_numpy()[best]] = np.arange(len(best))
-    ratio = ratio[best]
+    ratio, held_by = ratio[best], seen[["clean", "toxic"]].to_numpy()[best]
+    even = np.log((toxic + 2 * SMOOTHING) / (clean + 2 * SMOOTHING))
 
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
+            label = batch.column("toxic").to_numpy(zero_copy_only=False)
             rows, features = held_features(batch.column("text").to_pylist(), feature_of)
-            dense = np.zeros((batch.num_rows, len(ratio)))
-            dense[rows, features] = ratio[features]
-            offsets = np.arange(0, dense.size + 1, len(ratio), dtype=np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("toxic").cast(pa.float64()), pa.ListArray.from_arrays(offsets, dense.ravel())], names=["label", "values"]
-            )
-
-    rows = stored(labelled.mapInArrow(vectors, "label double, values array<double>"), "vectors")
-    fitted = LogisticRegression(regParam=PENALTY, standardization=False, maxIter=60).fit(rows.select("label", array_to_vector("values").alias("features")))
+            others = held_by[features]
+            others[np.arange(len(rows)), label[rows]] -= 1
+            values = np.log((others[:, 1] + SMOOTHING) / (others[:, 0] + SMOOTHING)) - even
+            offsets = pa.array(np.searchsorted(rows, np.arange(batch.num_rows + 1)), pa.int32())
+            sparse = {
+                "type": pa.array(np.zeros(batch.num_rows, np.int8)),
+                "size": pa.array(np.full(batch.num_rows, len(ratio), np.int32)),
+                "indices": pa.ListArray.from_arrays(offsets, pa.array(features, pa.int32())),
+                "values": pa.ListArray.from_arrays(offsets, pa.array(values)),
+            }
+            vectors = pa.StructArray.from_arrays(list(sparse.values()), list(sparse))
+            weight = np.where(label == 1, clean / toxic, 1.0)
+            yield pa.RecordBatch.from_arrays([pa.array(label.astype(float)), pa.array(weight), vectors], names=EXAMPLES.names)
+
+    rows = stored(labelled.mapInArrow(examples, EXAMPLES), "examples")
+    fitted = LogisticRegression(regParam=PENALTY, standardization=False, maxIter=60, weightCol="weight").fit(rows)
     return ToxicityModel(feature_of, fitted.coefficients.toArray() * ratio, float(fitted.intercept))
 
 

@@ -28,10 +28,14 @@ def test_language_of_odd_texts(spark):
 def test_toxicity_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
-    held = [(r.score, labels[r.doc_id]) for r in toxicity.document_toxicity(spark, folder).collect() if r.held_out and r.doc_id in labels]
-    toxic, clean = [s for s, t in held if t], [s for s, t in held if not t]
+    german = {r.doc_id for r in spark.read.parquet(f"{folder}/documents.parquet").where("lang = 'de'").select("doc_id").collect()}
+    held = [(r.score, labels[r.doc_id], r.doc_id in german) for r in toxicity.document_toxicity(spark, folder).collect() if r.held_out and r.doc_id in labels]
+    toxic, clean = [s for s, t, _ in held if t], [s for s, t, _ in held if not t]
     area = sum((a > b) + 0.5 * (a == b) for a in toxic for b in clean) / (len(toxic) * len(clean))
     assert area > 0.95
+    # Most toxic documents are English; the others have few examples to learn from.
+    few = [s for s, t, rare in held if t and rare]
+    assert sum(s >= toxicity.TOXIC for s in toxic) >= 0.75 * len(toxic) and sum(s >= toxicity.TOXIC for s in few) >= 0.5 * len(few)
     assert sum(s >= toxicity.TOXIC for s in clean) < 0.01 * len(clean)
 
 
