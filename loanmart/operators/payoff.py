@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.sources.schemas import MORTGAGE_FLAGS
+from loanmart.sources.tables import overwrite_table, work_dir
 
 #: Loans of this age in years and older share an indicator.
 OLDEST = 40
@@ -67,6 +68,12 @@ def payoff_scores(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
 
 
 def payoff_likelihood(mortgages: DataFrame, as_of: str) -> DataFrame:
-    """The score of every loan that isn't paid off, from a model of all loans."""
-    rows = payoff_rows(mortgages, as_of)
+    """The score of every loan that isn't paid off, from a model of all loans.
+
+    Learning and scoring read the loans several times, so what is known of them is stored once.
+    """
+    spark = mortgages.sparkSession
+    path = work_dir(spark, "payoff-rows")
+    overwrite_table(payoff_rows(mortgages, as_of), path)
+    rows = spark.read.parquet(path)
     return payoff_scores(fit_payoff_model(rows), rows.where(F.col("label") == 0))

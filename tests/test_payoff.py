@@ -30,3 +30,9 @@ def test_every_open_loan_has_a_score(spark, data_root):
 
 def test_no_loans(spark, data_root):
     assert payoff.payoff_likelihood(Inputs(spark, sample_dir(data_root, "odd")).mortgages.limit(0), DEFAULT_AS_OF).count() == 0
+
+
+def test_scores_come_from_stored_rows(spark, data_root):
+    loans = Inputs(spark, sample_dir(data_root, "odd")).mortgages
+    read = payoff.payoff_likelihood(loans, DEFAULT_AS_OF).inputFiles()
+    assert read and all("payoff-rows" in path for path in read)
