@@ -32,16 +32,9 @@ def stage_mortgage_stream(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            staging.stage_mortgages(batch).write.mode("overwrite").parquet(
-                os.path.join(output_dir, "clean", f"batch_id={batch_id}")
-            )
-            staging.mortgage_rejects(batch).write.mode("overwrite").parquet(
-                os.path.join(output_dir, "quarantine", f"batch_id={batch_id}")
-            )
-        finally:
-            batch.unpersist()
+        # Rejects need few columns, so reading those again costs less than keeping whole rows.
+        staging.stage_mortgages(batch).write.mode("overwrite").parquet(os.path.join(output_dir, "clean", f"batch_id={batch_id}"))
+        staging.mortgage_rejects(batch).write.mode("overwrite").parquet(os.path.join(output_dir, "quarantine", f"batch_id={batch_id}"))
 
     query = (
         raw_stream(spark, "mortgages", landing_dir, max_files_per_trigger)
