@@ -3,12 +3,12 @@
 Each micro-batch:
 
 1. stages its raw rows and appends them to a log of staged loans, written to
-   ``log/batch_id=<n>/recording_month=<m>`` with overwrite so that a replayed
-   batch replaces its own rows;
+   ``log/batch_id=<n>`` with overwrite so that a replayed batch replaces its
+   own rows;
 2. lists the recording months it touched (at most one per calendar month);
-3. recomputes those months from every logged loan of those months (partition
-   pruning reads only them) and replaces their partitions in the published
-   table.
+3. recomputes those months from every logged loan of those months (the log's
+   files are sorted by month, so reading skips the others) and replaces their
+   partitions in the published table.  Daily counts are replaced by whole years.
 
 A back-dated loan therefore updates exactly its own month, and the exact
 median and distinct counts stay correct, because they are recomputed from
@@ -29,18 +29,17 @@ from loanmart.sources.tables import read_table, replace_partitions
 from loanmart.sources.versions import latest_version, replace_in_one_step
 from loanmart.streaming.sources import raw_stream
 
-MONTH = "recording_month"
-DAILY_SCHEMA = "recording_date date, num_rows bigint, num_mortgages bigint, total_amount decimal(38,0), recording_month date"
+MONTH, YEAR = "recording_month", "recording_year"
+DAILY_SCHEMA = "recording_date date, num_rows bigint, num_mortgages bigint, total_amount decimal(38,0), recording_year int"
 
 
 def _log_batch(staged: DataFrame, log_dir: str, batch_id: int) -> list[dt.date]:
     """Append one batch of staged loans to the log; return the months it touched."""
-    with_month = staged.withColumn(MONTH, F.trunc("recording_date", "month")).persist()
-    try:
-        with_month.write.mode("overwrite").partitionBy(MONTH).parquet(os.path.join(log_dir, f"batch_id={batch_id}"))
-        return sorted(r[0] for r in with_month.select(MONTH).distinct().collect())
-    finally:
-        with_month.unpersist()
+    path = os.path.join(log_dir, f"batch_id={batch_id}")
+    # Sorted files instead of a folder per month: a batch of back-dated loans would make hundreds of those.
+    staged.withColumn(MONTH, F.trunc("recording_date", "month")).sortWithinPartitions(MONTH).write.mode("overwrite").parquet(path)
+    logged = read_table(staged.sparkSession, path, f"{MONTH} date")
+    return [] if logged is None else sorted(r[0] for r in logged.distinct().collect())
 
 
 def _logged_months(spark: SparkSession, log_dir: str, months: list[dt.date]) -> DataFrame:
@@ -124,8 +123,9 @@ def daily_recordings_stream(
         months = _log_batch(staging.stage_mortgages(batch), log_dir, batch_id)
         if not months:
             return
-        days = daily_recordings(_logged_months(spark, log_dir, months)).withColumn(MONTH, F.trunc("recording_date", "month"))
-        replace_partitions(days, daily_dir, MONTH)
+        whole_years = [dt.date(year, month, 1) for year in sorted({m.year for m in months}) for month in range(1, 13)]
+        days = daily_recordings(_logged_months(spark, log_dir, whole_years)).withColumn(YEAR, F.year("recording_date"))
+        replace_partitions(days, daily_dir, YEAR)
 
     _stream(spark, landing_dir, checkpoint_dir, max_files_per_trigger, handle_batch)
 
@@ -133,7 +133,7 @@ def daily_recordings_stream(
 def read_daily_recordings(spark: SparkSession, work_dir: str) -> DataFrame:
     daily = read_table(spark, os.path.join(work_dir, "daily"), DAILY_SCHEMA)
     if daily is None:
-        return spark.createDataFrame([], DAILY_SCHEMA).drop(MONTH)
+        return spark.createDataFrame([], DAILY_SCHEMA).drop(YEAR)
     return daily.select("recording_date", "num_rows", "num_mortgages", "total_amount")
 
 
