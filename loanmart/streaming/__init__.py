@@ -7,9 +7,8 @@ stopped and restarted without losing or repeating rows:
 * ``stage_mortgage_stream`` appends staged rows and quarantined rejects per
   micro-batch, each batch written to its own folder with overwrite, so a
   replayed batch replaces its own output.
-* ``stage_signer_stream`` joins the signer stream with the staged mortgage
-  stream (a stream-stream left semi join), holding signers until their
-  mortgage arrives.
+* ``stage_signer_stream`` joins arriving signers with the ids of all staged
+  mortgages, and keeps those without one in files until their mortgage arrives.
 * ``monthly_activity_stream`` and ``daily_recordings_stream`` keep a log of
   staged loans partitioned by month and, per micro-batch, recompute exactly
   the months the batch touched.  Medians and distinct counts stay exact

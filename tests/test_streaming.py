@@ -52,6 +52,31 @@ def test_signers_wait_for_their_mortgage(spark, tmp_path):
     _deliver(spark, [m for m in MORTGAGES if m["id"] == "k1"] * 2, "mortgages", mortgages, 100)
     staging_stream.stage_signer_stream(spark, signers, mortgages, out, ckpt)
     assert _rows(staging_stream.read_staged_signers(spark, out)) == _rows(jobs.stage_signers(spark, batch_dir))
+    # Signers wait in files; nothing is held in memory per signer or mortgage.
+    assert not os.path.exists(os.path.join(ckpt, "state"))
+
+
+def test_repeated_signer_batch_replaces_its_output(spark, tmp_path):
+    signers, mortgages = str(tmp_path / "signers"), str(tmp_path / "mortgages")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def staged():
+        staging_stream.stage_signer_stream(spark, signers, mortgages, out, ckpt, 1)
+        return sorted(r.signer_record_id for r in staging_stream.read_staged_signers(spark, out).collect())
+
+    _deliver(spark, [{"id": s, "mortgage_id": m} for s, m in (("a", "m1"), ("b", "m2"), ("c", "m3"), ("d", None))], "signers", signers, 0)
+    _deliver(spark, [{"id": "m1", "lender_id": "l", "recording_date": "2024-01-01"}], "mortgages", mortgages, 0)
+    assert staged() == ["a"]
+    _deliver(spark, [{"id": "m2", "lender_id": "l", "recording_date": "2024-01-01"}], "mortgages", mortgages, 10)
+    assert staged() == ["a", "b"]
+    # Without its commit the last batch counts as stopped, and runs again.
+    last = max((f for f in os.listdir(os.path.join(ckpt, "commits")) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(ckpt, "commits", name)):
+            os.remove(os.path.join(ckpt, "commits", name))
+    assert staged() == ["a", "b"]
+    _deliver(spark, [{"id": "m3", "lender_id": "l", "recording_date": "2024-01-01"}], "mortgages", mortgages, 20)
+    assert staged() == ["a", "b", "c"]
 
 
 def test_streamed_fact_and_daily_counts_equal_batch(spark, tmp_path):
