@@ -4,7 +4,8 @@ Each micro-batch:
 
 1. stages its raw rows and appends them to a log of staged loans, written to
    ``log/batch_id=<n>`` with overwrite so that a replayed batch replaces its
-   own rows;
+   own rows.  The log keeps only what the published tables are made of, so that
+   nothing else is read or parsed;
 2. lists the recording months it touched (at most one per calendar month);
 3. recomputes those months from every logged loan of those months (the log's
    files are sorted by month, so reading skips the others) and replaces their
@@ -30,6 +31,12 @@ from loanmart.sources.versions import latest_version, replace_in_one_step
 from loanmart.streaming.sources import raw_stream
 
 MONTH, YEAR = "recording_month", "recording_year"
+#: What the log keeps of a staged loan, besides its month.
+LOGGED = [
+    "mortgage_id", "lender_id", "borrower_address_id", "recording_date", "mortgage_amount", "loan_term_months",
+    "is_construction_loan", "is_heloc", "is_owner_occupied", "is_variable_rate", "is_second_mortgage",
+]
+DAILY_LOGGED = ["mortgage_id", "recording_date", "mortgage_amount"]
 DAILY_SCHEMA = "recording_date date, num_rows bigint, num_mortgages bigint, total_amount decimal(38,0), recording_year int"
 
 
@@ -42,14 +49,16 @@ def _log_batch(staged: DataFrame, log_dir: str, batch_id: int) -> list[dt.date]:
     return [] if logged is None else sorted(r[0] for r in logged.distinct().collect())
 
 
-def _logged_months(spark: SparkSession, log_dir: str, months: list[dt.date]) -> DataFrame:
+def _logged_months(spark: SparkSession, log_dir: str, months: list[dt.date], columns: list[str]) -> DataFrame:
     logged = spark.read.parquet(log_dir).where(F.col(MONTH).isin(months))
-    return logged.select(*staging.STAGED_MORTGAGE_COLUMNS)
+    return logged.select(MONTH, *columns)
 
 
-def _stream(spark, landing_dir, checkpoint_dir, max_files_per_trigger, handle_batch) -> None:
+def _stream(spark, landing_dir, checkpoint_dir, max_files_per_trigger, columns, handle_batch) -> None:
+    """Hand ``columns`` of the staged loans to ``handle_batch``; chosen here, only they are read from the files."""
     query = (
-        raw_stream(spark, "mortgages", landing_dir, max_files_per_trigger)
+        staging.stage_mortgages(raw_stream(spark, "mortgages", landing_dir, max_files_per_trigger))
+        .select(*columns)
         .writeStream.foreachBatch(handle_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
@@ -77,10 +86,11 @@ def monthly_activity_stream(
     log_dir, fact_dir = os.path.join(work_dir, "log"), os.path.join(work_dir, "fact")
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        months = _log_batch(staging.stage_mortgages(batch), log_dir, batch_id)
+        months = _log_batch(batch, log_dir, batch_id)
         if not months:
             return
-        loans = activity.fact_loans(enrichment.enrich_mortgages(_logged_months(spark, log_dir, months), lenders, addresses))
+        logged = _logged_months(spark, log_dir, months, LOGGED)
+        loans = activity.fact_loans(enrichment.attach_lenders_and_addresses(logged, lenders, addresses))
         cells = activity.monthly_activity(loans).persist()
         try:
             present = {str(r[0]) for r in cells.select(MONTH).distinct().collect()}
@@ -90,7 +100,7 @@ def monthly_activity_stream(
         finally:
             cells.unpersist()
 
-    _stream(spark, landing_dir, checkpoint_dir, max_files_per_trigger, handle_batch)
+    _stream(spark, landing_dir, checkpoint_dir, max_files_per_trigger, LOGGED, handle_batch)
 
 
 def read_stream_fact(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -120,14 +130,14 @@ def daily_recordings_stream(
     log_dir, daily_dir = os.path.join(work_dir, "log"), os.path.join(work_dir, "daily")
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        months = _log_batch(staging.stage_mortgages(batch), log_dir, batch_id)
+        months = _log_batch(batch, log_dir, batch_id)
         if not months:
             return
         whole_years = [dt.date(year, month, 1) for year in sorted({m.year for m in months}) for month in range(1, 13)]
-        days = daily_recordings(_logged_months(spark, log_dir, whole_years)).withColumn(YEAR, F.year("recording_date"))
+        days = daily_recordings(_logged_months(spark, log_dir, whole_years, DAILY_LOGGED)).withColumn(YEAR, F.year("recording_date"))
         replace_partitions(days, daily_dir, YEAR)
 
-    _stream(spark, landing_dir, checkpoint_dir, max_files_per_trigger, handle_batch)
+    _stream(spark, landing_dir, checkpoint_dir, max_files_per_trigger, DAILY_LOGGED, handle_batch)
 
 
 def read_daily_recordings(spark: SparkSession, work_dir: str) -> DataFrame:

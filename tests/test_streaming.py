@@ -79,6 +79,16 @@ def test_repeated_signer_batch_replaces_its_output(spark, tmp_path):
     assert staged() == ["a", "b", "c"]
 
 
+def test_activity_log_keeps_only_what_the_fact_needs(spark, tmp_path):
+    batch_dir = write_fixture(spark, str(tmp_path / "batch"))
+    inputs = Inputs(spark, batch_dir)
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "fact")
+    _deliver(spark, MORTGAGES, "mortgages", landing, 0)
+    activity_stream.monthly_activity_stream(spark, landing, inputs.lenders, inputs.addresses, root, str(tmp_path / "ckpt"))
+    logged = spark.read.parquet(os.path.join(root, "log")).drop("batch_id")
+    assert set(logged.columns) == {"recording_month", *activity_stream.LOGGED}
+
+
 def test_streamed_fact_and_daily_counts_equal_batch(spark, tmp_path):
     batch_dir = write_fixture(spark, str(tmp_path / "batch"))
     inputs = Inputs(spark, batch_dir)
