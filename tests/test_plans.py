@@ -7,8 +7,10 @@ import io
 
 import pytest
 
+from loanmart.operators import staging
 from loanmart.plans import jobs
 from loanmart.plans.inputs import Inputs
+from loanmart.streaming.sources import raw_stream_schema
 from tests.conftest import sample_dir
 
 # Jobs whose plans are checked; jobs that write tables or iterate are covered
@@ -64,3 +66,14 @@ def test_fact_keeps_no_median_per_mortgage(spark, data_root):
 @pytest.mark.parametrize("name", ["notary_activity", "lender_first_appearance", "top_represented_entities"])
 def test_distinct_counts_do_not_multiply_rows(spark, data_root, name):
     assert "Expand" not in plan_text(getattr(jobs, name)(spark, sample_dir(data_root, "sf0.001")))
+
+
+def test_mortgage_parsing_is_not_compiled_into_one_long_method(spark):
+    row = {"id": "m", "recording_date": "2024-01-01", "lender_id": "l", "is_heloc": "t", "borrower_names": ["A B"]}
+    schema = raw_stream_schema("mortgages")
+    staged = staging.stage_mortgages(spark.createDataFrame([tuple(row.get(f.name) for f in schema.fields)], schema))
+    plan = staged._jdf.queryExecution().executedPlan().toString()
+    # A star marks the steps that Spark compiles together.
+    parsing = [line for line in plan.splitlines() if "Project" in line and "is_heloc" in line]
+    assert parsing and not any("*(" in line for line in parsing)
+    assert staged.first().borrower_names_array == ["A B"]
